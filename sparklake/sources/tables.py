@@ -36,3 +36,12 @@ def workspace(spark: SparkSession, name: str, run_id: str | None = None) -> str:
         raise ValueError("spark.checkpoint.dir is not set; name a shared folder for job state")
     run = run_id or uuid.uuid4().hex
     return os.path.join(str(root).rstrip("/"), "sparklake", name, run)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that serves
+    it (local, HDFS or an object store alike)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))

@@ -323,3 +323,127 @@ def pair_key(first: Column, second: Column) -> Column:
 
 def distinct_targets_daily_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_targets_daily(load_log(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------
+# Loading the at-least-once log exactly once
+# --------------------------------------------------------------------------
+
+LOG_COLUMNS = [
+    "log_id", "request_id", "seq", "logged_at", "received_at", "status", "bucket_name", "object_name",
+    "object_size", "parts", "etag", "execution_time", "checksum_crc32c", "kms_key_arn", "err_code", "err_message",
+]
+
+
+def received_batches(log: DataFrame, batch_format: str):
+    """Batches of the log by arrival time, oldest first: (batch_id, rows)."""
+    from sparklake.operators.merge import batch_ids
+
+    staged = log.withColumn("_batch", F.date_format("received_at", batch_format))
+    for b in batch_ids(staged, "_batch"):
+        yield b, staged.where(F.col("_batch") == b).drop("_batch")
+
+
+def load_once(spark: SparkSession, log: DataFrame, target: str, batch_format: str = "yyyy-MM") -> DataFrame:
+    """Merge arrival batches of the log into the table at ``target`` on
+    ``log_id``: each batch adds only records whose id the table lacks.
+
+    Every batch is committed through the table's ledger, so loading a batch
+    again after a restart adds nothing; a batch is read once, and only the
+    ``log_id`` column of the table is read back to anti-join against.
+    """
+    from sparklake.operators.merge import VersionedTable, apply_batches
+
+    table = VersionedTable(spark, target)
+
+    def step(current, batch):
+        fresh = once_per(batch.select(*LOG_COLUMNS), "log_id")
+        if current is not None:
+            fresh = fresh.join(current.select("log_id"), "log_id", "left_anti")
+        return "delta", fresh
+
+    result = apply_batches(table, received_batches(log, batch_format), step)
+    return result.select(*LOG_COLUMNS) if result is not None else log.select(*LOG_COLUMNS).limit(0)
+
+
+def copy_log_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sparklake.sources.tables import workspace
+
+    return load_once(spark, load_log(spark, tables_dir), workspace(spark, "copy_log_dedup"))
+
+
+COPY_LOG_DEDUP_SQL = """
+SELECT DISTINCT log_id, request_id, seq, logged_at, received_at, status, bucket_name, object_name,
+       object_size, parts, etag, execution_time, checksum_crc32c, kms_key_arn, err_code, err_message
+FROM copy_log
+"""
+
+
+# --------------------------------------------------------------------------
+# Current state of every mirror object
+# --------------------------------------------------------------------------
+
+STATE_SCHEMA = (
+    "bucket_name string, object_name string, writes bigint, "
+    "latest struct<logged_at:timestamp_ntz,log_id:bigint,status:string,object_size:bigint,etag:string>"
+)
+
+
+def _latest(df: DataFrame) -> Column:
+    return F.struct("logged_at", "log_id", "status", "object_size", "etag")
+
+
+def mirror_state(spark: SparkSession, log: DataFrame, target: str, batch_format: str = "yyyy-MM") -> DataFrame:
+    """Upsert successful writes, batch by batch, into a state table with one
+    row per target object: the number of writes and the latest record by
+    (logged_at, log_id).
+
+    Each batch is first reduced to one row per target (a partial aggregate
+    before the shuffle, so the hot target object collapses map-side), then
+    merged with the state by summing writes and keeping the greater record,
+    so an older record never overwrites a newer one whatever the batch order.
+    The ledger makes a repeated batch a no-op.
+    """
+    from sparklake.operators.merge import VersionedTable, apply_batches
+
+    ok = log.where(is_success(F.col("status")))
+    table = VersionedTable(spark, target, STATE_SCHEMA)
+
+    def step(current, batch):
+        per_target = once_per(batch, "log_id").groupBy("bucket_name", "object_name").agg(
+            F.count(F.lit(1)).alias("writes"), F.max(_latest(batch)).alias("latest")
+        )
+        if current is None:
+            return "snapshot", per_target
+        merged = current.unionByName(per_target).groupBy("bucket_name", "object_name").agg(
+            F.sum("writes").cast("bigint").alias("writes"), F.max("latest").alias("latest")
+        )
+        return "snapshot", merged
+
+    state = apply_batches(table, received_batches(ok, batch_format), step)
+    if state is None:
+        state = spark.createDataFrame([], STATE_SCHEMA)
+    return state.select(
+        "bucket_name", "object_name", "writes",
+        F.col("latest.status").alias("status"), F.col("latest.object_size").alias("object_size"),
+        F.col("latest.etag").alias("etag"), F.col("latest.logged_at").alias("last_written"),
+    )
+
+
+def mirror_state_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sparklake.sources.tables import workspace
+
+    return mirror_state(spark, load_log(spark, tables_dir), workspace(spark, "mirror_state_merge"))
+
+
+MIRROR_STATE_MERGE_SQL = """
+WITH ok AS (SELECT DISTINCT * FROM copy_log WHERE status LIKE 'COPY_SUCCESS%'),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY bucket_name, object_name ORDER BY logged_at DESC, log_id DESC) AS rn,
+         count(*) OVER (PARTITION BY bucket_name, object_name) AS writes
+  FROM ok
+)
+SELECT bucket_name, object_name, CAST(writes AS BIGINT) AS writes, status, object_size, etag,
+       logged_at AS last_written
+FROM r WHERE rn = 1
+"""

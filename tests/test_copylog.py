@@ -55,3 +55,31 @@ def test_distinct_targets_within_five_percent(spark, request, which):
     assert set(got) == set(exact)
     for day, n in exact.items():
         assert abs(got[day] - n) <= 0.05 * n, (day, got[day], n)
+
+
+MERGES = [
+    (copylog.copy_log_dedup, copylog.COPY_LOG_DEDUP_SQL),
+    (copylog.mirror_state_merge, copylog.MIRROR_STATE_MERGE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MERGES, ids=[j.__name__ for j, _ in MERGES])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_merges_match_sql(spark, request, job, sql, which):
+    tables = request.getfixturevalue(which)
+    assert_same(job(spark, tables), duck(tables), sql)
+
+
+def test_merges_survive_stops_and_repeats(spark, sf001, scratch):
+    """Loading the first months, loading them again (a restart), then all
+    months ends equal to one clean pass, in both merge targets."""
+    from pyspark.sql import functions as F
+
+    log = copylog.load_log(spark, sf001)
+    half = log.where(F.col("received_at") < F.lit("2026-04-01").cast("timestamp_ntz"))
+    for merge, sql, name in ((copylog.load_once, copylog.COPY_LOG_DEDUP_SQL, "dedup"),
+                             (copylog.mirror_state, copylog.MIRROR_STATE_MERGE_SQL, "state")):
+        target = f"{scratch}/{name}"
+        merge(spark, half, target, "yyyy-MM")
+        merge(spark, half, target, "yyyy-MM")
+        assert_same(merge(spark, log, target, "yyyy-MM"), duck(sf001), sql)

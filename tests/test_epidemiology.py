@@ -44,14 +44,14 @@ def test_case_quantiles_within_rank_bounds(spark, request, which):
 
 
 def test_upsert_rerun_and_resume(spark, sf001, scratch):
-    """Merging daily batches, stopping half way, rerunning and merging a batch
-    twice ends with the same table as one clean pass."""
+    """Merging monthly batches, stopping half way, rerunning and merging a
+    batch twice ends with the same table as one clean pass."""
     data = read_table(spark, sf001, "epidemiology")
     target = f"{scratch}/epi"
     first_half = data.where(F.col("last_updated") < F.lit("2026-07-01").cast("timestamp_ntz"))
-    epi.upsert_batches(spark, first_half, target, "yyyy-MM-dd")
+    epi.upsert_batches(spark, first_half, target, "yyyy-MM")
     n_versions = len(epi.VersionedTable(spark, target).ledger())
-    again = epi.upsert_batches(spark, first_half, target, "yyyy-MM-dd")
+    again = epi.upsert_batches(spark, first_half, target, "yyyy-MM")
     assert len(epi.VersionedTable(spark, target).ledger()) == n_versions
-    final = epi.upsert_batches(spark, data, target, "yyyy-MM-dd")
+    final = epi.upsert_batches(spark, data, target, "yyyy-MM")
     assert_same(final, duck(sf001), epi.EPIDEMIOLOGY_UPSERT_MERGE_SQL)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklake.functions.checksums import crc32c, crc32c_parts, crc_base64
+from sparklake.deploy import ship_package
 from sparklake.sources.tables import read_table
 
 PART_SIZE = 4096
@@ -20,6 +21,7 @@ def blob_crcs(blobs: DataFrame) -> DataFrame:
 
 
 def blob_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ship_package(spark)
     return blob_crcs(read_table(spark, tables_dir, "object_blobs"))
 
 
@@ -43,4 +45,5 @@ def part_crcs(blobs: DataFrame, chunk: int = PART_SIZE) -> DataFrame:
 
 
 def blob_part_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ship_package(spark)
     return part_crcs(read_table(spark, tables_dir, "object_blobs"))

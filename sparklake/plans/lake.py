@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sparklake.functions.csvtext import field_of, file_records
 from sparklake.operators.merge import VersionedTable, latest_by_key
 from sparklake.sources.lakefiles import LAKE_ROOT, classify
-from sparklake.sources.tables import read_table, workspace
+from sparklake.sources.tables import path_exists, read_table, workspace
 
 CATALOG_DATABASE = "dlh-s3-mdm-catalog-db"
 FILE_CARRY = ("table_name", "partition", "partition_keys", "partition_values")
@@ -421,33 +421,64 @@ class LakeCrawler:
         return f"{self.state_root}/tables/{table}"
 
     def crawl(self, files: DataFrame, crawl_id: str) -> DataFrame:
-        if crawl_id in self.registry.applied():
+        """Crawl ``files``; a crawl id already committed is a no-op."""
+        applied = self.registry.applied()
+        if crawl_id in applied:
             return self.summary()
-        known = self.registered().select("path", "modified_at")
+        known = self.registered()
         data = classify(files, self.root).where(F.col("is_data"))
-        fresh = data.join(known, ["path", "modified_at"], "left_anti")
-        fresh_stats = file_stats(fresh.select(*files.columns), self.root)
-        touched = [(r.table_name, r.partition) for r in fresh_stats.select("table_name", "partition").distinct().collect()]
-        merged = latest_by_key(
-            self.registered().unionByName(fresh_stats.select(*self.registered().columns)), ["path"], ["modified_at"]
+        fresh = data.join(known.select("path", "modified_at"), ["path", "modified_at"], "left_anti")
+
+        # Parse the new files once; every later step reads these records.
+        records_path = f"{self.state_root}/records/{crawl_id}"
+        parsed = file_records(fresh.select("path", "modified_at", "content", *FILE_CARRY),
+                              carry=("modified_at",) + FILE_CARRY)
+        parsed.write.mode("overwrite").parquet(records_path)
+        fresh_records = self.spark.read.parquet(records_path)
+        per_file = fresh_records.groupBy("path", "modified_at").agg(
+            F.count_if(~F.col("is_header")).cast("bigint").alias("data_rows"),
+            F.first("header", ignorenulls=True).alias("header"),
         )
-        for table in sorted({t for t, _ in touched}):
-            self._publish_table(data, merged, table, [p for t, p in touched if t == table])
+        fresh_stats = fresh.drop("content", "is_data").join(per_file, ["path", "modified_at"], "left").select(
+            *[F.col(c) for c in known.columns if c not in ("data_rows", "header")],
+            F.coalesce("data_rows", F.lit(0)).cast("bigint").alias("data_rows"),
+            F.coalesce("header", F.array().cast("array<string>")).alias("header"),
+        ).select(*known.columns)
+        merged = latest_by_key(known.unionByName(fresh_stats), ["path"], ["modified_at"])
+        merged_path = f"{self.state_root}/pending/{crawl_id}"
+        merged.write.mode("overwrite").parquet(merged_path)
+        merged = self.spark.read.schema(REGISTRY_SCHEMA).parquet(merged_path)
+
+        touched = [(r.table_name, r.partition) for r in fresh_stats.select("table_name", "partition").distinct().collect()]
+        if touched:
+            folders = [f"{self.state_root}/records/{c}" for c in applied] + [records_path]
+            current = (
+                self.spark.read.parquet(*[f for f in folders if path_exists(self.spark, f)])
+                .join(merged.select("path", "modified_at"), ["path", "modified_at"], "left_semi")
+            )
+            tables = sorted({t for t, _ in touched})
+            types = {}
+            for r in infer_types(current.where(F.col("table_name").isin(*tables))).collect():
+                types.setdefault(r.table_name, {})[r.column_name] = r.data_type
+            orders = {r.table_name: r for r in column_order(merged.where(F.col("table_name").isin(*tables))).collect()}
+            for table in tables:
+                order = orders[table]
+                names = list(order.columns) + [k for k in order.partition_keys if k not in order.columns]
+                schema = [(n, types.get(table, {}).get(n, "string")) for n in names]
+                self._publish_table(current.where(F.col("table_name") == table), table, schema,
+                                    list(order.partition_keys), [p for t, p in touched if t == table])
         self.registry.replace(crawl_id, merged)
         return self.summary()
 
-    def _publish_table(self, data: DataFrame, registry: DataFrame, table: str, partitions: list[str]) -> None:
-        table_files = data.where(F.col("table_name") == table)
-        schema = table_schema(self.spark, table_files.drop("table_name", "partition", "partition_keys",
-                                                          "partition_values", "is_data"), table, self.root)
-        keys = [r.k for r in registry.where(F.col("table_name") == table)
-                .select(F.explode("partition_keys").alias("k")).distinct().collect()]
+    def _publish_table(self, records: DataFrame, table: str, schema: list[tuple[str, str]], keys: list[str],
+                       partitions: list[str]) -> None:
+        """Write the table's typed records (only the touched partitions when
+        the schema is unchanged) and register it."""
         key_order = [n for n, _ in schema if n in keys]
-        previous = self._registered_schema(table)
-        rewrite_all = previous is None or previous != schema
-        scope = table_files if rewrite_all else table_files.where(F.col("partition").isin(*partitions))
-        recs = file_records(scope, carry=FILE_CARRY)
-        rows = combine(recs, schema).drop("path", "line")
+        data_cols = [(n, t) for n, t in schema if n not in keys] + [(n, t) for n, t in schema if n in keys]
+        rewrite_all = self._registered_schema(table) != data_cols
+        scope = records if rewrite_all else records.where(F.col("partition").isin(*partitions))
+        rows = combine(scope, schema).drop("path", "line")
         writer = rows.write.mode("overwrite")
         if key_order:
             writer = writer.partitionBy(*key_order)
@@ -463,14 +494,26 @@ class LakeCrawler:
         fields = self.spark.table(name).schema.fields
         return [(f.name, f.dataType.simpleString().replace("timestamp_ntz", "timestamp")) for f in fields]
 
+    def _location(self, table: str) -> str | None:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED `{self.database}`.`{table}`").collect()
+        for r in rows:
+            if r.col_name == "Location":
+                return r.data_type
+        return None
+
     def _register(self, table: str, schema: list[tuple[str, str]], keys: list[str]) -> None:
+        """Register ``table`` over its Parquet folder (replacing a registration
+        with another schema or location) and add its partitions."""
         db, name = f"`{self.database}`", f"`{self.database}`.`{table}`"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
         data_cols = [(n, t) for n, t in schema if n not in keys] + [(n, t) for n, t in schema if n in keys]
         ddl_type = {"timestamp": "timestamp_ntz"}
         cols = ", ".join(f"`{n}` {ddl_type.get(t, t)}" for n, t in data_cols)
-        if self._registered_schema(table) not in (None, data_cols):
-            self.spark.sql(f"DROP TABLE {name}")
+        existing = self._registered_schema(table)
+        if existing is not None:
+            same_place = (self._location(table) or "").rstrip("/").endswith(self.table_path(table).rstrip("/").split(":", 1)[-1])
+            if existing != data_cols or not same_place:
+                self.spark.sql(f"DROP TABLE {name}")
         parted = f" PARTITIONED BY ({', '.join(f'`{k}`' for k in keys)})" if keys else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{parted} LOCATION '{self.table_path(table)}'"

@@ -393,16 +393,26 @@ def _latest(df: DataFrame) -> Column:
     return F.struct("logged_at", "log_id", "status", "object_size", "etag")
 
 
-def mirror_state(spark: SparkSession, log: DataFrame, target: str, batch_format: str = "yyyy-MM") -> DataFrame:
+def _combine_states(states: DataFrame) -> DataFrame:
+    """Merge per-target states: writes add up, the greater latest record
+    wins.  Both are associative, so deltas combine in any order."""
+    return states.groupBy("bucket_name", "object_name").agg(
+        F.sum("writes").cast("bigint").alias("writes"), F.max("latest").alias("latest")
+    )
+
+
+def mirror_state(spark: SparkSession, log: DataFrame, target: str, batch_format: str = "yyyy-MM",
+                 compact_every: int = 16) -> DataFrame:
     """Upsert successful writes, batch by batch, into a state table with one
     row per target object: the number of writes and the latest record by
     (logged_at, log_id).
 
-    Each batch is first reduced to one row per target (a partial aggregate
-    before the shuffle, so the hot target object collapses map-side), then
-    merged with the state by summing writes and keeping the greater record,
-    so an older record never overwrites a newer one whatever the batch order.
-    The ledger makes a repeated batch a no-op.
+    Each batch is reduced to one row per target (a partial aggregate before
+    the shuffle, so the hot target object collapses map-side) and committed
+    as a delta; every ``compact_every`` deltas the state is compacted into a
+    snapshot.  Reading combines deltas by summing writes and keeping the
+    greater record, so an older record never overwrites a newer one whatever
+    the batch order, and the ledger makes a repeated batch a no-op.
     """
     from sparklake.operators.merge import VersionedTable, apply_batches
 
@@ -413,16 +423,14 @@ def mirror_state(spark: SparkSession, log: DataFrame, target: str, batch_format:
         per_target = once_per(batch, "log_id").groupBy("bucket_name", "object_name").agg(
             F.count(F.lit(1)).alias("writes"), F.max(_latest(batch)).alias("latest")
         )
-        if current is None:
-            return "snapshot", per_target
-        merged = current.unionByName(per_target).groupBy("bucket_name", "object_name").agg(
-            F.sum("writes").cast("bigint").alias("writes"), F.max("latest").alias("latest")
-        )
-        return "snapshot", merged
+        entries = table.ledger()
+        last_snapshot = max((i for i, (_, _, k) in enumerate(entries) if k == "snapshot"), default=-1)
+        if current is not None and len(entries) - last_snapshot - 1 >= compact_every:
+            return "snapshot", _combine_states(current.unionByName(per_target))
+        return "delta", per_target
 
     state = apply_batches(table, received_batches(ok, batch_format), step)
-    if state is None:
-        state = spark.createDataFrame([], STATE_SCHEMA)
+    state = _combine_states(state) if state is not None else spark.createDataFrame([], STATE_SCHEMA)
     return state.select(
         "bucket_name", "object_name", "writes",
         F.col("latest.status").alias("status"), F.col("latest.object_size").alias("object_size"),

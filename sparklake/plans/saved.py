@@ -31,6 +31,12 @@ def sql_over(spark: SparkSession, query: str, frames: Mapping[str, DataFrame]) -
     return spark.sql(query)
 
 
+def record_count(df: DataFrame) -> DataFrame:
+    """Rows of a table as one ``record_count`` row (a partial count per task,
+    then one final sum)."""
+    return df.agg(F.count(F.lit(1)).alias("record_count"))
+
+
 def clean_sql(text: str) -> str:
     """Saved text without the trailing semicolon and blanks."""
     return re.sub(r"[\s;]+$", "", text)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparklake.sources.tables import once_per, read_table
+from sparklake.sources.tables import distinct_rows, read_table
 
 MATCHED = "COPY_SUCCESS_SIZE_MATCHED"
 MISMATCHED = "COPY_SUCCESS_SIZE_MISMATCHED"
@@ -40,7 +40,7 @@ def daily_status(log: DataFrame) -> DataFrame:
     copied by successful records and total copy seconds."""
     status = F.col("status")
     return (
-        once_per(log, "log_id")
+        distinct_rows(log, "log_id", "logged_at", "status", "object_size", "execution_time")
         .groupBy(F.to_date("logged_at").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("attempts"),
@@ -82,7 +82,7 @@ def first_line(text: Column) -> Column:
 
 def failures_by_message(log: DataFrame) -> DataFrame:
     return (
-        once_per(log.where(F.col("status") == FAILED), "log_id")
+        distinct_rows(log.where(F.col("status") == FAILED), "log_id", "err_message", "logged_at")
         .groupBy(first_line(F.col("err_message")).alias("message"))
         .agg(
             F.count(F.lit(1)).alias("failures"),
@@ -126,7 +126,7 @@ def throughput_by_band(log: DataFrame) -> DataFrame:
         is_success(F.col("status")) & F.col("object_size").isNotNull() & F.col("execution_time").isNotNull()
     )
     return (
-        once_per(ok, "log_id")
+        distinct_rows(ok, "log_id", "object_size", "checksum_crc32c", "execution_time")
         .groupBy(
             size_band(F.col("object_size")).alias("band"),
             F.col("checksum_crc32c").isNotNull().alias("checksum_on"),
@@ -182,7 +182,7 @@ def time_percentiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
     rows = log.where(F.col("bucket_name").isNotNull() & F.col("execution_time").isNotNull())
     q = F.percentile_approx("execution_time", [0.5, 0.9, 0.99], accuracy)
     return (
-        once_per(rows, "log_id")
+        distinct_rows(rows, "log_id", "bucket_name", "execution_time")
         .groupBy("bucket_name")
         .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
         .select(
@@ -206,7 +206,7 @@ def invocation_budget(log: DataFrame, limit_seconds: float = INVOCATION_LIMIT_SE
     failed = F.col("status") == FAILED
     total = F.coalesce(F.sum("execution_time"), F.lit(0.0))
     return (
-        once_per(log, "log_id")
+        distinct_rows(log, "log_id", "request_id", "status", "err_message", "execution_time", "logged_at", "seq")
         .groupBy("request_id")
         .agg(
             F.count(F.lit(1)).alias("objects"),
@@ -260,7 +260,7 @@ def arrival_lateness(log: DataFrame, late_after_seconds: int = 3600) -> DataFram
     micros = F.timestamp_diff("MICROSECOND", F.col("logged_at"), F.col("received_at"))
     delay = F.floor(micros / F.lit(1000000)).cast("bigint")
     return (
-        once_per(log, "log_id")
+        distinct_rows(log, "log_id", "logged_at", "received_at")
         .select(F.to_date("logged_at").alias("day"), delay.alias("delay"))
         .groupBy("day")
         .agg(
@@ -357,7 +357,7 @@ def load_once(spark: SparkSession, log: DataFrame, target: str, batch_format: st
     table = VersionedTable(spark, target)
 
     def step(current, batch):
-        fresh = once_per(batch.select(*LOG_COLUMNS), "log_id")
+        fresh = distinct_rows(batch, *LOG_COLUMNS)
         if current is not None:
             fresh = fresh.join(current.select("log_id"), "log_id", "left_anti")
         return "delta", fresh
@@ -420,7 +420,9 @@ def mirror_state(spark: SparkSession, log: DataFrame, target: str, batch_format:
     table = VersionedTable(spark, target, STATE_SCHEMA)
 
     def step(current, batch):
-        per_target = once_per(batch, "log_id").groupBy("bucket_name", "object_name").agg(
+        per_target = distinct_rows(
+            batch, "log_id", "bucket_name", "object_name", "logged_at", "status", "object_size", "etag"
+        ).groupBy("bucket_name", "object_name").agg(
             F.count(F.lit(1)).alias("writes"), F.max(_latest(batch)).alias("latest")
         )
         entries = table.ledger()

@@ -18,16 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklake.plans.copylog import is_success, load_log
-from sparklake.sources.tables import once_per
+from sparklake.sources.tables import distinct_rows
 
 TRAIN_BEFORE = dt.datetime(2026, 11, 1)
 FEATURES = ["log_size", "parts", "checksum_on", "kms_on", "size_gb", "size_gb_checksum"]
 
 
 def copy_features(log: DataFrame) -> DataFrame:
-    ok = once_per(
+    ok = distinct_rows(
         log.where(is_success(F.col("status")) & F.col("object_size").isNotNull() & F.col("execution_time").isNotNull()),
-        "log_id",
+        "log_id", "logged_at", "execution_time", "object_size", "parts", "checksum_crc32c", "kms_key_arn",
     )
     size_gb = F.col("object_size").cast("double") / F.lit(1e9)
     checksum_on = F.col("checksum_crc32c").isNotNull().cast("double")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparklake.sources.tables import once_per, read_table
+from sparklake.sources.tables import distinct_rows, read_table
 
 MIRROR_BUCKET = "dlh-hub-mirror"
 
@@ -22,8 +22,9 @@ def mirror_key(bucket: Column, object_key: Column) -> Column:
     return F.concat(F.lit("mirror/"), bucket, F.lit("/"), F.regexp_replace(object_key, r"^/+", ""))
 
 
-def sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return once_per(read_table(spark, tables_dir, "source_objects"), "object_id")
+def sources(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The source listing, one row per object, with the columns a job uses."""
+    return distinct_rows(read_table(spark, tables_dir, "source_objects"), "object_id", *columns)
 
 
 # --------------------------------------------------------------------------
@@ -38,7 +39,7 @@ def storage_by_class(objects: DataFrame) -> DataFrame:
 
 
 def storage_by_bucket_class(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return storage_by_class(sources(spark, tables_dir))
+    return storage_by_class(sources(spark, tables_dir, "bucket", "storage_class", "size"))
 
 
 STORAGE_BY_BUCKET_CLASS_SQL = """
@@ -66,7 +67,7 @@ def largest_per_bucket(objects: DataFrame, k: int = 5) -> DataFrame:
 
 
 def largest_objects_per_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return largest_per_bucket(sources(spark, tables_dir))
+    return largest_per_bucket(sources(spark, tables_dir, "bucket", "object_key", "size"))
 
 
 LARGEST_OBJECTS_PER_BUCKET_SQL = """
@@ -120,7 +121,7 @@ def key_flags(objects: DataFrame) -> DataFrame:
 
 
 def key_hygiene_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return key_flags(sources(spark, tables_dir))
+    return key_flags(sources(spark, tables_dir, "bucket", "object_key"))
 
 
 KEY_HYGIENE_AUDIT_SQL = """
@@ -159,7 +160,7 @@ def bytes_check(objects: DataFrame, blobs: DataFrame, max_captured: int = 200000
 
 
 def listing_bytes_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bytes_check(sources(spark, tables_dir), read_table(spark, tables_dir, "object_blobs"))
+    return bytes_check(sources(spark, tables_dir, "size"), read_table(spark, tables_dir, "object_blobs"))
 
 
 LISTING_BYTES_CHECK_SQL = """
@@ -195,7 +196,7 @@ def stale_copies(objects: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def stale_mirror_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stale_copies(sources(spark, tables_dir), read_table(spark, tables_dir, "target_objects"))
+    return stale_copies(sources(spark, tables_dir, "bucket", "object_key", "updated_at"), read_table(spark, tables_dir, "target_objects"))
 
 
 STALE_MIRROR_OBJECTS_SQL = """
@@ -238,7 +239,7 @@ def listing_audit(objects: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def mirror_listing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return listing_audit(sources(spark, tables_dir), read_table(spark, tables_dir, "target_objects"))
+    return listing_audit(sources(spark, tables_dir, "bucket", "object_key", "size"), read_table(spark, tables_dir, "target_objects"))
 
 
 MIRROR_LISTING_AUDIT_SQL = """

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from sparklake.functions.payload import member, payload_errors
 from sparklake.functions.uris import checksum_flag, expand_template, sse_mode, uri_bucket, uri_key
-from sparklake.sources.tables import once_per, read_table
+from sparklake.sources.tables import distinct_rows, read_table
 
 DEFAULT_CHUNK_SIZE = 67108864
 DEFAULT_MAX_WORKERS = 2
@@ -37,7 +37,7 @@ FAILED = "COPY_FAILED"
 
 
 def load_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return once_per(read_table(spark, tables_dir, "copy_manifests"), "manifest_id")
+    return distinct_rows(read_table(spark, tables_dir, "copy_manifests"), "manifest_id", "received_at", "caller", "payload")
 
 
 # --------------------------------------------------------------------------
@@ -210,7 +210,7 @@ def plan_copy_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def reconcile(stats: DataFrame, targets: DataFrame) -> DataFrame:
-    tgt = once_per(targets, "bucket", "object_key").select(
+    tgt = distinct_rows(targets, "bucket", "object_key", "size").select(
         F.col("bucket").alias("_tb"), F.col("object_key").alias("_tk"), F.col("size").alias("target_size")
     )
     j = stats.where(F.col("exists")).join(

@@ -17,12 +17,24 @@ def once_per(df: DataFrame, *keys: str) -> DataFrame:
     """One row per key, for tables delivered at least once.
 
     Rows repeating a key are identical copies, so any one of them represents
-    the record.  ``dropDuplicates`` aggregates partially before its shuffle,
-    so repeated copies are removed map-side too.
+    the record.  Prefer :func:`distinct_rows` when a job uses only some
+    columns: ``dropDuplicates`` keeps every column through a sort-based
+    aggregate.
     """
     return df.dropDuplicates(list(keys))
 
 
+def distinct_rows(df: DataFrame, *columns: str) -> DataFrame:
+    """One row per record of a table whose repeated rows are identical
+    copies, keeping only ``columns`` (which must include the record's key).
+
+    Projecting first and then ``distinct`` plans a hash aggregate on the
+    projected columns, partial before the shuffle, so copies are removed
+    map-side and only the columns the job reads are exchanged.
+    """
+    return df.select(*columns).distinct()
+
+
 def workspace(spark: SparkSession, name: str, run_id: str | None = None) -> str:
     """A fresh folder for one run of job ``name`` under the shared checkpoint
     directory the cluster names in ``spark.checkpoint.dir``.

@@ -47,3 +47,34 @@ def part_crcs(blobs: DataFrame, chunk: int = PART_SIZE) -> DataFrame:
 def blob_part_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
     ship_package(spark)
     return part_crcs(read_table(spark, tables_dir, "object_blobs"))
+
+
+# --------------------------------------------------------------------------
+# Mirror copies whose stored checksum disagrees with the source bytes
+# --------------------------------------------------------------------------
+
+MIRROR_BUCKET = "dlh-hub-mirror"
+
+
+def mirror_checksum_mismatches(blobs: DataFrame, targets: DataFrame) -> DataFrame:
+    """Mirror copies whose recorded single-part CRC-32C differs from the
+    CRC-32C of the source object's bytes.  Composite checksums of multipart
+    uploads (``<crc>-<parts>``) depend on the part size and are not compared.
+
+    The CRC is computed map-side for every captured object and only keys and
+    checksums are joined, so object bytes never cross a shuffle.
+    """
+    key = F.concat(F.lit("mirror/"), F.col("bucket"), F.lit("/"), F.regexp_replace(F.col("object_key"), r"^/+", ""))
+    src = blobs.select("object_id", key.alias("mirror_key"), crc_base64(crc32c(F.col("content"))).alias("source_crc32c"))
+    tgt = targets.where(
+        (F.col("bucket") == MIRROR_BUCKET) & F.col("checksum_crc32c").isNotNull() & ~F.col("checksum_crc32c").contains("-")
+    ).select(F.col("object_key").alias("mirror_key"), F.col("checksum_crc32c").alias("target_crc32c"))
+    return src.join(tgt, "mirror_key").where(F.col("source_crc32c") != F.col("target_crc32c")).select(
+        "object_id", "mirror_key", "source_crc32c", "target_crc32c"
+    )
+
+
+def mirror_checksum_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ship_package(spark)
+    return mirror_checksum_mismatches(read_table(spark, tables_dir, "object_blobs"),
+                                      read_table(spark, tables_dir, "target_objects"))

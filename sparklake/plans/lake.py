@@ -246,7 +246,7 @@ def combine_customer_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     recs = lake_records(files, tables=["customer"])
     out = combine(recs, [(c, schema.get(c, "string")) for c in CUSTOMER_COLUMNS])
     return out.select(
-        "path", "line", *[F.col(c).cast(t).alias(c) for c, t in zip(
+        "path", "line", *[F.col(c).try_cast(t).alias(c) for c, t in zip(
             CUSTOMER_COLUMNS, ["string", "string", "string", "timestamp_ntz", "string", "string", "boolean"])]
     )
 
@@ -449,14 +449,16 @@ class LakeCrawler:
         merged.write.mode("overwrite").parquet(merged_path)
         merged = self.spark.read.schema(REGISTRY_SCHEMA).parquet(merged_path)
 
-        touched = [(r.table_name, r.partition) for r in fresh_stats.select("table_name", "partition").distinct().collect()]
-        if touched:
+        touched_path = f"{self.state_root}/touched/{crawl_id}"
+        fresh_stats.select("table_name", "partition").distinct().write.mode("overwrite").parquet(touched_path)
+        touched = self.spark.read.parquet(touched_path)
+        tables = sorted(r.table_name for r in touched.select("table_name").distinct().collect())
+        if tables:
             folders = [f"{self.state_root}/records/{c}" for c in applied] + [records_path]
             current = (
                 self.spark.read.parquet(*[f for f in folders if path_exists(self.spark, f)])
                 .join(merged.select("path", "modified_at"), ["path", "modified_at"], "left_semi")
             )
-            tables = sorted({t for t, _ in touched})
             types = {}
             for r in infer_types(current.where(F.col("table_name").isin(*tables))).collect():
                 types.setdefault(r.table_name, {})[r.column_name] = r.data_type
@@ -466,18 +468,18 @@ class LakeCrawler:
                 names = list(order.columns) + [k for k in order.partition_keys if k not in order.columns]
                 schema = [(n, types.get(table, {}).get(n, "string")) for n in names]
                 self._publish_table(current.where(F.col("table_name") == table), table, schema,
-                                    list(order.partition_keys), [p for t, p in touched if t == table])
+                                    list(order.partition_keys), touched.where(F.col("table_name") == table))
         self.registry.replace(crawl_id, merged)
         return self.summary()
 
     def _publish_table(self, records: DataFrame, table: str, schema: list[tuple[str, str]], keys: list[str],
-                       partitions: list[str]) -> None:
+                       partitions: DataFrame) -> None:
         """Write the table's typed records (only the touched partitions when
         the schema is unchanged) and register it."""
         key_order = [n for n, _ in schema if n in keys]
         data_cols = [(n, t) for n, t in schema if n not in keys] + [(n, t) for n, t in schema if n in keys]
         rewrite_all = self._registered_schema(table) != data_cols
-        scope = records if rewrite_all else records.where(F.col("partition").isin(*partitions))
+        scope = records if rewrite_all else records.join(partitions, ["table_name", "partition"], "left_semi")
         rows = combine(scope, schema).drop("path", "line")
         writer = rows.write.mode("overwrite")
         if key_order:

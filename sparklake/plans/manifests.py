@@ -280,3 +280,23 @@ def repeated_targets(requests: DataFrame) -> DataFrame:
 
 def repeated_target_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_targets(resolve(load_manifests(spark, tables_dir), keep=("received_at",)))
+
+
+# --------------------------------------------------------------------------
+# Violations by rule and path pattern
+# --------------------------------------------------------------------------
+
+def violation_summary(manifests: DataFrame) -> DataFrame:
+    """How often each kind of violation occurs: per rule and JSON-pointer
+    pattern (item indexes replaced by ``*``), the manifests it rejects and
+    its occurrences, to show callers which payload mistakes are common."""
+    errors = validate(manifests).select("manifest_id", F.explode("errors").alias("e"))
+    return errors.groupBy(
+        F.col("e.rule").alias("rule"), F.regexp_replace(F.col("e.path"), r"/[0-9]+(?=/|$)", "/*").alias("path_pattern")
+    ).agg(
+        F.count_distinct("manifest_id").alias("manifests"), F.count(F.lit(1)).alias("violations")
+    )
+
+
+def manifest_violation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return violation_summary(load_manifests(spark, tables_dir))

@@ -73,3 +73,19 @@ def test_part_checksums_match_reference(spark, request, which):
             exp.append((i, p + 1, p * 4096, min((p + 1) * 4096, len(c)) - 1, b64(slow_crc(part))))
     got = sorted(tuple(r) for r in checksums.blob_part_checksums(spark, tables).collect())
     assert got == sorted(exp)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_mirror_checksum_audit_matches_reference(spark, request, which):
+    tables = request.getfixturevalue(which)
+    con = duck(tables)
+    blobs = con.execute("SELECT object_id, bucket, object_key, content FROM object_blobs").fetchall()
+    targets = dict(con.execute(
+        "SELECT object_key, checksum_crc32c FROM target_objects WHERE bucket = 'dlh-hub-mirror' "
+        "AND checksum_crc32c IS NOT NULL AND NOT contains(checksum_crc32c, '-')").fetchall())
+    exp = []
+    for i, b, k, c in blobs:
+        key = "mirror/" + b + "/" + k.lstrip("/")
+        if key in targets and targets[key] != b64(slow_crc(c)):
+            exp.append((i, key, b64(slow_crc(c)), targets[key]))
+    assert sorted(tuple(r) for r in checksums.mirror_checksum_audit(spark, tables).collect()) == sorted(exp)

@@ -166,3 +166,18 @@ def test_plan_parts_table_of_sizes(spark):
             rows.sort(key=lambda r: r.part_number)
             assert rows[0].start_byte == 0 and rows[-1].end_byte == size - 1
             assert all(a.end_byte + 1 == b.start_byte for a, b in zip(rows, rows[1:]))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_violation_summary_matches_reference(spark, request, which):
+    import re
+    tables = request.getfixturevalue(which)
+    counts = {}
+    for mid, _, _, payload in manifests_of(tables):
+        for path, rule in ref.errors(payload):
+            key = (rule, re.sub(r"/[0-9]+(?=/|$)", "/*", path))
+            ids, n = counts.get(key, (set(), 0))
+            ids.add(mid)
+            counts[key] = (ids, n + 1)
+    exp = sorted((k[0], k[1], len(v[0]), v[1]) for k, v in counts.items())
+    assert sorted(tuple(r) for r in m.manifest_violation_summary(spark, tables).collect()) == exp

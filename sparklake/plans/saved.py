@@ -12,7 +12,8 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +58,9 @@ def run_saved_query(spark: SparkSession, name: str, database: str, query_text: s
         seen = Observation(f"rows_{re.sub(r'[^A-Za-z0-9_]', '_', name)}")
         write_csv(result.observe(seen, F.count(F.lit(1)).alias("rows")), out, mode="overwrite")
         return "SUCCEEDED", int(seen.get["rows"]), out
-    except AnalysisException:
+    except (PySparkException, Py4JJavaError):
+        # Unknown database or table, bad syntax, or a failure while running:
+        # this query fails, the others still run.
         return "FAILED", None, out
     finally:
         spark.catalog.setCurrentDatabase(previous)

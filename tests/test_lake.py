@@ -190,3 +190,24 @@ def test_incremental_crawl_keeps_partitions_and_reruns_cleanly(spark, sf001, scr
     assert final == sorted(tuple(r) for r in lake.discover_lake_partitions(spark, sf001).collect())
     n = spark.table("test_incremental_db.account").count()
     assert n == sum(r.data_rows for r in crawler.summary().collect() if r.table_name == "account")
+
+
+def test_saved_query_failures_are_isolated(spark, sf001, scratch):
+    """A query that fails while running (an invalid cast under ANSI) and one
+    that names a missing table both fail alone; the current database is
+    restored."""
+    from pyspark.sql import functions as F
+    crawler = lake.LakeCrawler(spark, f"{scratch}/crawl", "isolation-db")
+    crawler.crawl(lake.lake_listing(spark, sf001).where(F.col("path").contains("/customer/")), "c1")
+    rows = [
+        (1, "ok", "w", "isolation-db", "SELECT count(*) AS n FROM customer;", None),
+        (2, "bad-cast", "w", "isolation-db", "SELECT CAST(first_name AS INT) FROM customer", None),
+        (3, "missing", None, "isolation-db", "SELECT * FROM nowhere", None),
+    ]
+    queries = spark.createDataFrame(rows, "query_id long, name string, workgroup string, database_name string, "
+                                          "query_text string, created_at timestamp_ntz")
+    before = spark.catalog.currentDatabase()
+    got = {r.query_id: (r.status, r.result_rows) for r in saved.run_all(spark, queries, f"{scratch}/out", "r1").collect()}
+    assert got[1][0] == "SUCCEEDED" and got[1][1] == 1
+    assert got[2] == ("FAILED", None) and got[3] == ("FAILED", None)
+    assert spark.catalog.currentDatabase() == before

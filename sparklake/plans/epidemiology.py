@@ -260,14 +260,17 @@ WHERE date_diff('day', date, CAST(last_updated AS DATE)) >= 2
 KEY = ["location_key", "date"]
 
 
-def upsert_batches(spark: SparkSession, epi: DataFrame, target: str, batch_format: str = "yyyy-MM") -> DataFrame:
+def upsert_batches(spark: SparkSession, epi: DataFrame, target: str, batch_format: str = "yyyy-MM",
+                   compact_every: int = 16) -> DataFrame:
     """Keep a lake copy current by merging batches of ``epi`` split by
     ``last_updated`` (``batch_format`` names the batch, e.g. ``yyyy-MM-dd``
     for daily batches) into the versioned table at ``target``.
 
     Per (location_key, date) the row with the greatest ``last_updated`` wins.
-    Each batch is committed through the ledger, so merging a batch again, or
-    rerunning after a stop, changes nothing.
+    Each batch is committed as a delta, so a merge writes only its own rows;
+    reading resolves the winner per key, and every ``compact_every`` deltas
+    the table is compacted into a snapshot.  The ledger makes merging a batch
+    again, or rerunning after a stop, a no-op.
     """
     staged = epi.select(*COLUMNS).withColumn("_batch", F.date_format("last_updated", batch_format))
     table = VersionedTable(spark, target)
@@ -277,11 +280,16 @@ def upsert_batches(spark: SparkSession, epi: DataFrame, target: str, batch_forma
             yield b, staged.where(F.col("_batch") == b).drop("_batch")
 
     def step(current, batch):
-        merged = batch if current is None else current.unionByName(batch)
-        return "snapshot", latest_by_key(merged, KEY, ["last_updated"])
+        entries = table.ledger()
+        last_snapshot = max((i for i, (_, _, k) in enumerate(entries) if k == "snapshot"), default=-1)
+        if current is not None and len(entries) - last_snapshot - 1 >= compact_every:
+            return "snapshot", latest_by_key(current.unionByName(batch), KEY, ["last_updated"])
+        return "delta", batch
 
     result = apply_batches(table, batches(), step)
-    return result if result is not None else epi.select(*COLUMNS).limit(0)
+    if result is None:
+        return epi.select(*COLUMNS).limit(0)
+    return latest_by_key(result, KEY, ["last_updated"]).select(*COLUMNS)
 
 
 def epidemiology_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -208,13 +208,12 @@ def column_order(stats: DataFrame) -> DataFrame:
 # One table matched by column name
 # --------------------------------------------------------------------------
 
-def table_schema(spark: SparkSession, files: DataFrame, table: str, root: str = LAKE_ROOT) -> list[tuple[str, str]]:
-    """Ordered (column, type) pairs of one table: header names in order of
-    first appearance, then partition keys.  A schema is a handful of names,
-    so it is brought to the driver to build the projection."""
-    recs = lake_records(files, root, tables=[table])
-    types = {r.column_name: r.data_type for r in infer_types(recs).collect()}
-    order = column_order(file_stats(files.where(F.col("path").startswith(root + table + "/")), root)).collect()
+def table_schema(records: DataFrame) -> list[tuple[str, str]]:
+    """Ordered (column, type) pairs of one table's records: header names in
+    order of first appearance, then partition keys.  A schema is a handful
+    of names, so it is brought to the driver to build the projection."""
+    types = {r.column_name: r.data_type for r in infer_types(records).collect()}
+    order = column_order(records.where(F.col("is_header"))).collect()
     if not order:
         return []
     names = list(order[0].columns) + [k for k in order[0].partition_keys if k not in order[0].columns]
@@ -241,9 +240,8 @@ CUSTOMER_COLUMNS = ["id", "first_name", "last_name", "dob", "citizenship", "mari
 
 
 def combine_customer_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    files = lake_listing(spark, tables_dir)
-    schema = dict(table_schema(spark, files, "customer"))
-    recs = lake_records(files, tables=["customer"])
+    recs = lake_records(lake_listing(spark, tables_dir), tables=["customer"])
+    schema = dict(table_schema(recs))
     out = combine(recs, [(c, schema.get(c, "string")) for c in CUSTOMER_COLUMNS])
     return out.select(
         "path", "line", *[F.col(c).try_cast(t).alias(c) for c, t in zip(

@@ -1,5 +1,5 @@
 """Plain-Python statement of the lake rules over a captured file listing,
-using the standard csv module; a brute-force reference for the Spark jobs."""
+using the standard csv module; a brute-force statement for the Spark jobs."""
 
 from __future__ import annotations
 

@@ -1,5 +1,5 @@
 """Plain-Python statements of the manifest rules, used as brute-force
-references for the Spark jobs."""
+statements for the Spark jobs."""
 
 from __future__ import annotations
 

@@ -53,7 +53,7 @@ def test_combine_law(a, b):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_blob_checksums_match_reference(spark, request, which):
+def test_blob_checksums_match_brute_force(spark, request, which):
     tables = request.getfixturevalue(which)
     blobs = duck(tables).execute("SELECT object_id, content FROM object_blobs").fetchall()
     exp = sorted((i, len(c), slow_crc(c), b64(slow_crc(c))) for i, c in blobs)
@@ -62,7 +62,7 @@ def test_blob_checksums_match_reference(spark, request, which):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_part_checksums_match_reference(spark, request, which):
+def test_part_checksums_match_brute_force(spark, request, which):
     tables = request.getfixturevalue(which)
     blobs = duck(tables).execute("SELECT object_id, content FROM object_blobs").fetchall()
     exp = []
@@ -76,7 +76,7 @@ def test_part_checksums_match_reference(spark, request, which):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_mirror_checksum_audit_matches_reference(spark, request, which):
+def test_mirror_checksum_audit_matches_brute_force(spark, request, which):
     tables = request.getfixturevalue(which)
     con = duck(tables)
     blobs = con.execute("SELECT object_id, bucket, object_key, content FROM object_blobs").fetchall()

@@ -4,7 +4,7 @@ import re
 import pytest
 
 from sparklake.plans import lake, saved
-from tests import lake_reference as ref
+from tests import lake_rules as ref
 from tests.compare import assert_same, duck
 
 
@@ -27,7 +27,7 @@ def test_discover_tables_matches_sql(spark, request, which):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_partitions_match_reference(spark, request, which):
+def test_partitions_match_brute_force(spark, request, which):
     tables = request.getfixturevalue(which)
     exp = {}
     for path, c, recs in parsed(tables):
@@ -40,7 +40,7 @@ def test_partitions_match_reference(spark, request, which):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_infer_schema_matches_reference(spark, request, which):
+def test_infer_schema_matches_brute_force(spark, request, which):
     tables = request.getfixturevalue(which)
     values = {}
     for path, c, recs in parsed(tables):
@@ -82,7 +82,7 @@ def _customer_checks(tables):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_customer_scan_and_quarantine_match_reference(spark, request, which):
+def test_customer_scan_and_quarantine_match_brute_force(spark, request, which):
     tables = request.getfixturevalue(which)
     valid, bad = _customer_checks(tables)
     got_valid = sorted(tuple(r) for r in lake.customer_csv_scan(spark, tables).collect())
@@ -92,7 +92,7 @@ def test_customer_scan_and_quarantine_match_reference(spark, request, which):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_profile_matches_reference(spark, request, which):
+def test_profile_matches_brute_force(spark, request, which):
     tables = request.getfixturevalue(which)
     valid, _ = _customer_checks(tables)
     counts = {}
@@ -109,7 +109,7 @@ def test_profile_matches_reference(spark, request, which):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_combine_customers_matches_reference(spark, request, which):
+def test_combine_customers_matches_brute_force(spark, request, which):
     tables = request.getfixturevalue(which)
     exp = []
     for path, c, recs in parsed(tables):
@@ -129,7 +129,7 @@ def test_combine_customers_matches_reference(spark, request, which):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_account_range_scan_matches_reference(spark, request, which):
+def test_account_range_scan_matches_brute_force(spark, request, which):
     tables = request.getfixturevalue(which)
     exp = []
     for path, c, recs in parsed(tables):
@@ -155,7 +155,7 @@ def test_account_range_scan_matches_reference(spark, request, which):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_crawl_and_saved_count_match_reference(spark, request, which):
+def test_crawl_and_saved_count_match_brute_force(spark, request, which):
     tables = request.getfixturevalue(which)
     exp = {}
     for path, c, recs in sorted(parsed(tables)):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sparklake.functions.uris import expand_template, uri_bucket, uri_key
 from sparklake.plans import manifests as m
-from tests import manifest_reference as ref
+from tests import manifest_rules as ref
 from tests.compare import duck
 
 TS = dt.datetime(2026, 3, 5, 10, 0, 0)
@@ -26,7 +26,7 @@ def expected_requests(tables):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_validate_matches_reference(spark, request, which):
+def test_validate_matches_brute_force(spark, request, which):
     tables = request.getfixturevalue(which)
     got = {r.manifest_id: r for r in m.validate_copy_manifests(spark, tables).collect()}
     rows = manifests_of(tables)
@@ -57,7 +57,7 @@ REQ_COLS = m.REQUEST_COLUMNS
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_resolve_matches_reference(spark, request, which):
+def test_resolve_matches_brute_force(spark, request, which):
     tables = request.getfixturevalue(which)
     exp = sorted(tuple(r[c] for c in REQ_COLS) for r in expected_requests(tables))
     got = sorted(tuple(r[c] for c in REQ_COLS) for r in m.resolve_copy_requests(spark, tables).collect())
@@ -92,7 +92,7 @@ def _listing(tables):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_stat_plan_reconcile_match_reference(spark, request, which):
+def test_stat_plan_reconcile_match_brute_force(spark, request, which):
     tables = request.getfixturevalue(which)
     listing = _listing(tables)
     targets = dict(((b, k), s) for b, k, s in duck(tables).execute("SELECT DISTINCT bucket, object_key, size FROM target_objects").fetchall())
@@ -123,7 +123,7 @@ def test_stat_plan_reconcile_match_reference(spark, request, which):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_daily_volume_and_repeats_match_reference(spark, request, which):
+def test_daily_volume_and_repeats_match_brute_force(spark, request, which):
     tables = request.getfixturevalue(which)
     vol = {}
     for mid, received, caller, payload in manifests_of(tables):
@@ -169,7 +169,7 @@ def test_plan_parts_table_of_sizes(spark):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_violation_summary_matches_reference(spark, request, which):
+def test_violation_summary_matches_brute_force(spark, request, which):
     import re
     tables = request.getfixturevalue(which)
     counts = {}

@@ -349,8 +349,9 @@ def load_once(spark: SparkSession, log: DataFrame, target: str, batch_format: st
     ``log_id``: each batch adds only records whose id the table lacks.
 
     Every batch is committed through the table's ledger, so loading a batch
-    again after a restart adds nothing; a batch is read once, and only the
-    ``log_id`` column of the table is read back to anti-join against.
+    again after a restart adds nothing.  Only ``log_id`` and ``logged_at`` of
+    the table are read back to anti-join against, and only in the batch's
+    ``logged_at`` range.
     """
     from sparklake.operators.merge import VersionedTable, apply_batches
 
@@ -359,7 +360,13 @@ def load_once(spark: SparkSession, log: DataFrame, target: str, batch_format: st
     def step(current, batch):
         fresh = distinct_rows(batch, *LOG_COLUMNS)
         if current is not None:
-            fresh = fresh.join(current.select("log_id"), "log_id", "left_anti")
+            # Copies of a record share its logged_at, so only table rows in
+            # the batch's logged_at range can repeat it; that range filter
+            # reaches the Parquet scans and skips older files.
+            lo, hi = batch.agg(F.min("logged_at"), F.max("logged_at")).first()
+            if lo is not None:
+                seen = current.where(F.col("logged_at").between(F.lit(lo), F.lit(hi))).select("log_id")
+                fresh = fresh.join(seen, "log_id", "left_anti")
         return "delta", fresh
 
     result = apply_batches(table, received_batches(log, batch_format), step)

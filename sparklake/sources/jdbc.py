@@ -66,3 +66,46 @@ def jdbc_scan(
             .option("numPartitions", str(partitions))
         )
     return reader.load()
+
+
+NUMERIC_KEY_TYPES = ("bigint", "int", "tinyint", "smallint", "mediumint")
+
+
+def scan_jdbc(spark: SparkSession, url: str, database: str, partitions: int = 8,
+              properties: dict | None = None) -> dict[str, DataFrame]:
+    """Every table of ``database`` (crawler pattern ``<database>/%``) as a
+    lazy JDBC scan, keyed by its catalog name ``<database>_<table>``.
+
+    Tables come from the server's ``information_schema.columns``; a table
+    whose first primary-key column is an integer is read in ``partitions``
+    ranges of that key, with bounds asked of the server in one small query
+    per table.  Other tables are read in one range.
+    """
+    def read(table: str) -> DataFrame:
+        reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+        for k, v in (properties or {}).items():
+            reader = reader.option(k, v)
+        return reader.load()
+
+    columns = matching_columns(read("information_schema.columns"), database).select(
+        "table_name", "column_name", "ordinal_position", "data_type", "column_key"
+    )
+    keys = (
+        columns.where(F.col("column_key") == "PRI")
+        .groupBy("table_name")
+        .agg(F.min(F.struct("ordinal_position", "column_name", "data_type")).alias("k"))
+    )
+    tables = columns.select("table_name").distinct().join(keys, "table_name", "left").collect()
+    scans = {}
+    for t in tables:
+        name = f"{database}_{t.table_name}".lower()
+        qualified = f"`{database}`.`{t.table_name}`"
+        key = t.k
+        if key is not None and key.data_type.lower() in NUMERIC_KEY_TYPES and partitions > 1:
+            bounds = read(f"(SELECT MIN(`{key.column_name}`) AS lo, MAX(`{key.column_name}`) AS hi FROM {qualified}) b").first()
+            if bounds is not None and bounds.lo is not None:
+                scans[name] = jdbc_scan(spark, url, qualified, key.column_name, int(bounds.lo), int(bounds.hi),
+                                        partitions, properties)
+                continue
+        scans[name] = jdbc_scan(spark, url, qualified, properties=properties)
+    return scans

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sparklake.functions.csvtext import field_of, file_records
 from sparklake.operators.merge import VersionedTable, latest_by_key
 from sparklake.sources.lakefiles import LAKE_ROOT, classify
-from sparklake.sources.tables import path_exists, read_table, workspace
+from sparklake.sources.tables import read_table, workspace
 
 CATALOG_DATABASE = "dlh-s3-mdm-catalog-db"
 FILE_CARRY = ("table_name", "partition", "partition_keys", "partition_values")
@@ -148,36 +148,78 @@ def typed(value: Column, data_type: str) -> Column:
     return value
 
 
-def infer_types(records: DataFrame) -> DataFrame:
-    """One row per table and column (header names, then partition keys) with
-    the first type in ``TYPE_ORDER`` that every non-null value fits.
-
-    Values are unpivoted to (table, column, value) and each type test is a
-    ``bool_and`` that aggregates partially before the shuffle, so only one
-    row per column and task is exchanged.
-    """
+def column_values(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Unpivot records to (table_name, *keep, column_name, value): header
+    fields of data records, and partition values from each file's path.
+    Header records contribute their names with null values, so columns of
+    files without data still appear."""
     from_fields = records.select(
-        "table_name",
+        "table_name", *keep,
         F.posexplode("header").alias("pos", "column_name"),
         "fields", "is_header",
     ).select(
-        "table_name", "column_name",
-        F.when(~F.col("is_header") & (F.col("pos") < F.size("fields")), F.try_element_at("fields", (F.col("pos") + 1).cast("int"))).alias("value"),
+        "table_name", *keep, "column_name",
+        F.when(~F.col("is_header") & (F.col("pos") < F.size("fields")),
+               F.try_element_at("fields", (F.col("pos") + 1).cast("int"))).alias("value"),
     )
     from_paths = records.where(F.col("is_header")).select(
-        "table_name",
+        "table_name", *keep,
         F.explode(F.arrays_zip(F.col("partition_keys").alias("k"), F.col("partition_values").alias("v"))).alias("kv"),
-    ).select("table_name", F.col("kv.k").alias("column_name"), F.col("kv.v").alias("value"))
-    values = from_fields.unionByName(from_paths)
+    ).select("table_name", *keep, F.col("kv.k").alias("column_name"), F.col("kv.v").alias("value"))
+    return from_fields.unionByName(from_paths)
+
+
+def type_tests(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per ``keys``: non-null count and, per candidate type, whether every
+    non-null value fits.  ``bool_and`` aggregates partially before the
+    shuffle, so only one row per column and task is exchanged."""
     tests = fits(F.col("value"))
-    agg = values.groupBy("table_name", "column_name").agg(
-        F.count("value").alias("_n"),
+    return values.groupBy(*keys).agg(
+        F.count("value").alias("n"),
         *[F.bool_and(F.coalesce(tests[t], F.lit(True)) | F.col("value").isNull()).alias(t) for t in TYPE_ORDER[:-1]],
     )
+
+
+def choose_type(stats: DataFrame, keys: Sequence[str]) -> DataFrame:
     choice = F.lit("string")
     for t in reversed(TYPE_ORDER[:-1]):
         choice = F.when(F.col(t), F.lit(t)).otherwise(choice)
-    return agg.select("table_name", "column_name", F.when(F.col("_n") > 0, choice).otherwise(F.lit("string")).alias("data_type"))
+    return stats.select(*keys, F.when(F.col("n") > 0, choice).otherwise(F.lit("string")).alias("data_type"))
+
+
+def infer_types(records: DataFrame) -> DataFrame:
+    """One row per table and column (header names, then partition keys) with
+    the first type in ``TYPE_ORDER`` that every non-null value fits."""
+    keys = ["table_name", "column_name"]
+    return choose_type(type_tests(column_values(records), keys), keys)
+
+
+STATS_FIELDS = ["column_name", "n", *TYPE_ORDER[:-1]]
+COLUMN_STATS_TYPE = (
+    "array<struct<column_name:string,n:bigint,boolean:boolean,bigint:boolean,double:boolean,"
+    "date:boolean,timestamp:boolean>>"
+)
+
+
+def file_type_stats(records: DataFrame) -> DataFrame:
+    """Per file: its columns' type tests, to combine into table types later
+    without reading the file again."""
+    per_column = type_tests(column_values(records, keep=("path", "modified_at")),
+                            ["table_name", "path", "modified_at", "column_name"])
+    return per_column.groupBy("path", "modified_at").agg(
+        F.collect_list(F.struct(*STATS_FIELDS)).alias("column_stats")
+    )
+
+
+def types_from_stats(registry: DataFrame) -> DataFrame:
+    """Table column types from per-file type tests: counts add up and a type
+    fits the table when it fits every file."""
+    exploded = registry.select("table_name", F.explode("column_stats").alias("s")).select("table_name", "s.*")
+    keys = ["table_name", "column_name"]
+    combined = exploded.groupBy(*keys).agg(
+        F.sum("n").alias("n"), *[F.bool_and(t).alias(t) for t in TYPE_ORDER[:-1]]
+    )
+    return choose_type(combined, keys)
 
 
 def infer_lake_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -385,7 +427,8 @@ def account_partition_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 REGISTRY_SCHEMA = (
     "path string, size bigint, modified_at timestamp_ntz, table_name string, partition string, "
-    "partition_keys array<string>, partition_values array<string>, data_rows bigint, header array<string>"
+    "partition_keys array<string>, partition_values array<string>, data_rows bigint, header array<string>, "
+    "column_stats " + COLUMN_STATS_TYPE
 )
 
 
@@ -427,40 +470,34 @@ class LakeCrawler:
         data = classify(files, self.root).where(F.col("is_data"))
         fresh = data.join(known.select("path", "modified_at"), ["path", "modified_at"], "left_anti")
 
-        # Parse the new files once; every later step reads these records.
-        records_path = f"{self.state_root}/records/{crawl_id}"
+        # New and changed files are parsed once for their registry row:
+        # record count, header and per-column type tests.
         parsed = file_records(fresh.select("path", "modified_at", "content", *FILE_CARRY),
                               carry=("modified_at",) + FILE_CARRY)
-        parsed.write.mode("overwrite").parquet(records_path)
-        fresh_records = self.spark.read.parquet(records_path)
-        per_file = fresh_records.groupBy("path", "modified_at").agg(
+        per_file = parsed.groupBy("path", "modified_at").agg(
             F.count_if(~F.col("is_header")).cast("bigint").alias("data_rows"),
             F.first("header", ignorenulls=True).alias("header"),
-        )
+        ).join(file_type_stats(parsed), ["path", "modified_at"], "left")
         fresh_stats = fresh.drop("content", "is_data").join(per_file, ["path", "modified_at"], "left").select(
-            *[F.col(c) for c in known.columns if c not in ("data_rows", "header")],
+            *[F.col(c) for c in known.columns if c not in ("data_rows", "header", "column_stats")],
             F.coalesce("data_rows", F.lit(0)).cast("bigint").alias("data_rows"),
             F.coalesce("header", F.array().cast("array<string>")).alias("header"),
+            F.coalesce("column_stats", F.array().cast(COLUMN_STATS_TYPE)).alias("column_stats"),
         ).select(*known.columns)
+        pending = f"{self.state_root}/pending/{crawl_id}"
+        fresh_stats.write.mode("overwrite").parquet(pending)
+        fresh_stats = self.spark.read.schema(REGISTRY_SCHEMA).parquet(pending)
         merged = latest_by_key(known.unionByName(fresh_stats), ["path"], ["modified_at"])
-        merged_path = f"{self.state_root}/pending/{crawl_id}"
-        merged.write.mode("overwrite").parquet(merged_path)
-        merged = self.spark.read.schema(REGISTRY_SCHEMA).parquet(merged_path)
 
-        touched_path = f"{self.state_root}/touched/{crawl_id}"
-        fresh_stats.select("table_name", "partition").distinct().write.mode("overwrite").parquet(touched_path)
-        touched = self.spark.read.parquet(touched_path)
+        touched = fresh_stats.select("table_name", "partition").distinct()
         tables = sorted(r.table_name for r in touched.select("table_name").distinct().collect())
         if tables:
-            folders = [f"{self.state_root}/records/{c}" for c in applied] + [records_path]
-            current = (
-                self.spark.read.parquet(*[f for f in folders if path_exists(self.spark, f)])
-                .join(merged.select("path", "modified_at"), ["path", "modified_at"], "left_semi")
-            )
+            in_tables = merged.where(F.col("table_name").isin(*tables))
             types = {}
-            for r in infer_types(current.where(F.col("table_name").isin(*tables))).collect():
+            for r in types_from_stats(in_tables).collect():
                 types.setdefault(r.table_name, {})[r.column_name] = r.data_type
-            orders = {r.table_name: r for r in column_order(merged.where(F.col("table_name").isin(*tables))).collect()}
+            orders = {r.table_name: r for r in column_order(in_tables).collect()}
+            current = data.join(merged.select("path", "modified_at"), ["path", "modified_at"], "left_semi")
             for table in tables:
                 order = orders[table]
                 names = list(order.columns) + [k for k in order.partition_keys if k not in order.columns]
@@ -470,15 +507,16 @@ class LakeCrawler:
         self.registry.replace(crawl_id, merged)
         return self.summary()
 
-    def _publish_table(self, records: DataFrame, table: str, schema: list[tuple[str, str]], keys: list[str],
+    def _publish_table(self, files: DataFrame, table: str, schema: list[tuple[str, str]], keys: list[str],
                        partitions: DataFrame) -> None:
-        """Write the table's typed records (only the touched partitions when
-        the schema is unchanged) and register it."""
+        """Parse and write the table's typed records (only the files of
+        touched partitions when the schema is unchanged) and register it."""
         key_order = [n for n, _ in schema if n in keys]
         data_cols = [(n, t) for n, t in schema if n not in keys] + [(n, t) for n, t in schema if n in keys]
         rewrite_all = self._registered_schema(table) != data_cols
-        scope = records if rewrite_all else records.join(partitions, ["table_name", "partition"], "left_semi")
-        rows = combine(scope, schema).drop("path", "line")
+        scope = files if rewrite_all else files.join(partitions, ["table_name", "partition"], "left_semi")
+        records = file_records(scope.select("path", "content", *FILE_CARRY), carry=FILE_CARRY)
+        rows = combine(records, schema).drop("path", "line")
         writer = rows.write.mode("overwrite")
         if key_order:
             writer = writer.partitionBy(*key_order)
@@ -488,10 +526,9 @@ class LakeCrawler:
         self._register(table, schema, key_order)
 
     def _registered_schema(self, table: str) -> list[tuple[str, str]] | None:
-        name = f"`{self.database}`.`{table}`"
         if not self.spark.catalog.tableExists(f"{self.database}.{table}"):
             return None
-        fields = self.spark.table(name).schema.fields
+        fields = self.spark.table(f"`{self.database}`.`{table}`").schema.fields
         return [(f.name, f.dataType.simpleString().replace("timestamp_ntz", "timestamp")) for f in fields]
 
     def _location(self, table: str) -> str | None:

@@ -2,6 +2,7 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from sparklake.plans import lake, saved
 from tests import lake_rules as ref
@@ -211,3 +212,15 @@ def test_saved_query_failures_are_isolated(spark, sf001, scratch):
     assert got[1][0] == "SUCCEEDED" and got[1][1] == 1
     assert got[2] == ("FAILED", None) and got[3] == ("FAILED", None)
     assert spark.catalog.currentDatabase() == before
+
+
+def test_crawled_types_equal_full_inference(spark, sf001, scratch):
+    files = lake.lake_listing(spark, sf001)
+    crawler = lake.LakeCrawler(spark, f"{scratch}/crawl", "types-db")
+    crawler.crawl(files.where(F.col("modified_at") < F.lit(dt.datetime(2026, 7, 1))), "a1")
+    crawler.crawl(files, "a2")
+    inferred = {(r.table_name, r.column_name): r.data_type for r in lake.infer_lake_schema(spark, sf001).collect()}
+    ddl = {"timestamp_ntz": "timestamp"}
+    for table in {t for t, _ in inferred}:
+        for f in spark.table(f"types_db.{table}").schema.fields:
+            assert ddl.get(f.dataType.simpleString(), f.dataType.simpleString()) == inferred[(table, f.name)], (table, f.name)

@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparklake.functions.payload import member, payload_errors
+from sparklake.functions.payload import member, variant_errors
 from sparklake.functions.uris import checksum_flag, expand_template, sse_mode, uri_bucket, uri_key
 from sparklake.sources.tables import distinct_rows, read_table
 
@@ -44,9 +44,14 @@ def load_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Validation
 # --------------------------------------------------------------------------
 
+def parsed(manifests: DataFrame) -> DataFrame:
+    """Manifests with their payload parsed once into a variant ``_v``."""
+    return manifests.withColumn("_v", F.try_parse_json("payload"))
+
+
 def validate(manifests: DataFrame) -> DataFrame:
-    errors = payload_errors(F.col("payload"))
-    return manifests.select("manifest_id", errors.alias("errors")).select(
+    errors = variant_errors(F.col("_v"))
+    return parsed(manifests).select("manifest_id", errors.alias("errors")).select(
         "manifest_id",
         (F.size("errors") == 0).alias("valid"),
         F.size("errors").cast("int").alias("error_count"),
@@ -59,7 +64,8 @@ def validate_copy_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def valid_manifests(manifests: DataFrame) -> DataFrame:
-    return manifests.where(F.size(payload_errors(F.col("payload"))) == 0)
+    """Manifests whose payload has no violation, with the parsed ``_v``."""
+    return parsed(manifests).where(F.size(variant_errors(F.col("_v"))) == 0)
 
 
 # --------------------------------------------------------------------------
@@ -80,7 +86,7 @@ def resolve(manifests: DataFrame, run_ts: dt.datetime = RUN_TS, keep: tuple[str,
     sets ``error = 'template'`` and nulls the URI, bucket and key columns.
     ``keep`` names extra manifest columns to carry along.
     """
-    v = F.parse_json("payload")
+    v = F.col("_v")
     items = valid_manifests(manifests).select(
         "manifest_id", *keep,
         F.posexplode(F.variant_get(v, "$.objects", "array<variant>")).alias("pos", "item"),
@@ -235,9 +241,9 @@ def reconcile_copy_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def daily_volume(manifests: DataFrame) -> DataFrame:
-    errors = payload_errors(F.col("payload"))
-    items = F.coalesce(F.size(F.try_variant_get(F.try_parse_json("payload"), "$.objects", "array<variant>")), F.lit(0))
-    checked = manifests.select(
+    errors = variant_errors(F.col("_v"))
+    items = F.coalesce(F.size(F.try_variant_get(F.col("_v"), "$.objects", "array<variant>")), F.lit(0))
+    checked = parsed(manifests).select(
         "manifest_id", "caller", F.to_date("received_at").alias("day"),
         (F.size(errors) == 0).alias("valid"), items.alias("n_items"),
     )

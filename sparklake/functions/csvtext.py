@@ -45,7 +45,11 @@ def file_records(files: DataFrame, key: str = "path", content: str = "content",
     ``fields`` (array of values, null for empty), ``is_header`` and ``header``
     (the file's header fields).
     """
-    lines = files.select(
+    # Cluster files by key before splitting them into lines: the line window
+    # needs that clustering anyway, so the shuffle moves the same bytes, and
+    # the splitting runs in every shuffle partition instead of in the few
+    # tasks that read the listing.
+    lines = files.select(key, *carry, content).repartition(key).select(
         key, *carry, F.posexplode(F.split(strip_bom(F.col(content)), "\n", -1)).alias("pos", "raw")
     ).select(
         key, *carry, (F.col("pos") + 1).cast("int").alias("line"), "raw",

@@ -469,53 +469,66 @@ class LakeCrawler:
         known = self.registered()
         data = classify(files, self.root).where(F.col("is_data"))
         fresh = data.join(known.select("path", "modified_at"), ["path", "modified_at"], "left_anti")
-
-        # New and changed files are parsed once for their registry row:
-        # record count, header and per-column type tests.
-        parsed = file_records(fresh.select("path", "modified_at", "content", *FILE_CARRY),
-                              carry=("modified_at",) + FILE_CARRY)
-        per_file = parsed.groupBy("path", "modified_at").agg(
-            F.count_if(~F.col("is_header")).cast("bigint").alias("data_rows"),
-            F.first("header", ignorenulls=True).alias("header"),
-        ).join(file_type_stats(parsed), ["path", "modified_at"], "left")
-        fresh_stats = fresh.drop("content", "is_data").join(per_file, ["path", "modified_at"], "left").select(
-            *[F.col(c) for c in known.columns if c not in ("data_rows", "header", "column_stats")],
-            F.coalesce("data_rows", F.lit(0)).cast("bigint").alias("data_rows"),
-            F.coalesce("header", F.array().cast("array<string>")).alias("header"),
-            F.coalesce("column_stats", F.array().cast(COLUMN_STATS_TYPE)).alias("column_stats"),
-        ).select(*known.columns)
-        pending = f"{self.state_root}/pending/{crawl_id}"
-        fresh_stats.write.mode("overwrite").parquet(pending)
-        fresh_stats = self.spark.read.schema(REGISTRY_SCHEMA).parquet(pending)
-        merged = latest_by_key(known.unionByName(fresh_stats), ["path"], ["modified_at"])
-
-        touched = fresh_stats.select("table_name", "partition").distinct()
-        tables = sorted(r.table_name for r in touched.select("table_name").distinct().collect())
-        if tables:
-            in_tables = merged.where(F.col("table_name").isin(*tables))
-            types = {}
-            for r in types_from_stats(in_tables).collect():
-                types.setdefault(r.table_name, {})[r.column_name] = r.data_type
-            orders = {r.table_name: r for r in column_order(in_tables).collect()}
-            current = data.join(merged.select("path", "modified_at"), ["path", "modified_at"], "left_semi")
-            for table in tables:
-                order = orders[table]
-                names = list(order.columns) + [k for k in order.partition_keys if k not in order.columns]
-                schema = [(n, types.get(table, {}).get(n, "string")) for n in names]
-                self._publish_table(current.where(F.col("table_name") == table), table, schema,
-                                    list(order.partition_keys), touched.where(F.col("table_name") == table))
-        self.registry.replace(crawl_id, merged)
+        touched = fresh.select("table_name", "partition").distinct()
+
+        # The files of touched partitions (new and changed files included)
+        # are parsed once and kept for this crawl: the new files' registry
+        # rows and the published table rows both come from this parse.
+        scope = data.join(touched, ["table_name", "partition"], "left_semi")
+        parsed = file_records(scope.select("path", "modified_at", "content", *FILE_CARRY),
+                              carry=("modified_at",) + FILE_CARRY).persist()
+        try:
+            fresh_parsed = parsed.join(fresh.select("path", "modified_at"), ["path", "modified_at"], "left_semi")
+            per_file = fresh_parsed.groupBy("path", "modified_at").agg(
+                F.count_if(~F.col("is_header")).cast("bigint").alias("data_rows"),
+                F.first("header", ignorenulls=True).alias("header"),
+            ).join(file_type_stats(fresh_parsed), ["path", "modified_at"], "left")
+            fresh_stats = fresh.drop("content", "is_data").join(per_file, ["path", "modified_at"], "left").select(
+                *[F.col(c) for c in known.columns if c not in ("data_rows", "header", "column_stats")],
+                F.coalesce("data_rows", F.lit(0)).cast("bigint").alias("data_rows"),
+                F.coalesce("header", F.array().cast("array<string>")).alias("header"),
+                F.coalesce("column_stats", F.array().cast(COLUMN_STATS_TYPE)).alias("column_stats"),
+            ).select(*known.columns)
+            pending = f"{self.state_root}/pending/{crawl_id}"
+            fresh_stats.write.mode("overwrite").parquet(pending)
+            fresh_stats = self.spark.read.schema(REGISTRY_SCHEMA).parquet(pending)
+            merged = latest_by_key(known.unionByName(fresh_stats), ["path"], ["modified_at"])
+
+            tables = sorted(r.table_name for r in fresh_stats.select("table_name").distinct().collect())
+            if tables:
+                in_tables = merged.where(F.col("table_name").isin(*tables))
+                types = {}
+                for r in types_from_stats(in_tables).collect():
+                    types.setdefault(r.table_name, {})[r.column_name] = r.data_type
+                orders = {r.table_name: r for r in column_order(in_tables).collect()}
+                for table in tables:
+                    order = orders[table]
+                    names = list(order.columns) + [k for k in order.partition_keys if k not in order.columns]
+                    schema = [(n, types.get(table, {}).get(n, "string")) for n in names]
+                    self._publish_table(parsed.where(F.col("table_name") == table),
+                                        data.where(F.col("table_name") == table), table, schema,
+                                        list(order.partition_keys))
+            self.registry.replace(crawl_id, merged)
+        finally:
+            parsed.unpersist()
         return self.summary()
 
-    def _publish_table(self, files: DataFrame, table: str, schema: list[tuple[str, str]], keys: list[str],
-                       partitions: DataFrame) -> None:
-        """Parse and write the table's typed records (only the files of
-        touched partitions when the schema is unchanged) and register it."""
+    def _publish_table(self, touched_records: DataFrame, table_files: DataFrame, table: str,
+                       schema: list[tuple[str, str]], keys: list[str]) -> None:
+        """Write the table's typed records and register it.  With an unchanged
+        schema only the touched partitions are overwritten, from the crawl's
+        parse; a new or changed schema rewrites the whole table, parsing only
+        the files outside the touched partitions again."""
         key_order = [n for n, _ in schema if n in keys]
         data_cols = [(n, t) for n, t in schema if n not in keys] + [(n, t) for n, t in schema if n in keys]
         rewrite_all = self._registered_schema(table) != data_cols
-        scope = files if rewrite_all else files.join(partitions, ["table_name", "partition"], "left_semi")
-        records = file_records(scope.select("path", "content", *FILE_CARRY), carry=FILE_CARRY)
+        records = touched_records
+        if rewrite_all:
+            parsed_partitions = touched_records.select("table_name", "partition").distinct()
+            rest = table_files.join(parsed_partitions, ["table_name", "partition"], "left_anti")
+            records = records.unionByName(file_records(
+                rest.select("path", "modified_at", "content", *FILE_CARRY), carry=("modified_at",) + FILE_CARRY
+            ))
         rows = combine(records, schema).drop("path", "line")
         writer = rows.write.mode("overwrite")
         if key_order:

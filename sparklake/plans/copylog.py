@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparklake.functions.times import ntz
 from sparklake.sources.tables import distinct_rows, read_table
 
 MATCHED = "COPY_SUCCESS_SIZE_MATCHED"
@@ -336,12 +337,10 @@ LOG_COLUMNS = [
 
 
 def received_batches(log: DataFrame, batch_format: str):
-    """Batches of the log by arrival time, oldest first: (batch_id, rows)."""
-    from sparklake.operators.merge import batch_ids
+    """Batches of the log by arrival period, oldest first: (batch_id, rows)."""
+    from sparklake.operators.merge import period_batches
 
-    staged = log.withColumn("_batch", F.date_format("received_at", batch_format))
-    for b in batch_ids(staged, "_batch"):
-        yield b, staged.where(F.col("_batch") == b).drop("_batch")
+    return period_batches(log, "received_at", batch_format)
 
 
 def load_once(spark: SparkSession, log: DataFrame, target: str, batch_format: str = "yyyy-MM") -> DataFrame:
@@ -365,7 +364,7 @@ def load_once(spark: SparkSession, log: DataFrame, target: str, batch_format: st
             # reaches the Parquet scans and skips older files.
             lo, hi = batch.agg(F.min("logged_at"), F.max("logged_at")).first()
             if lo is not None:
-                seen = current.where(F.col("logged_at").between(F.lit(lo), F.lit(hi))).select("log_id")
+                seen = current.where(F.col("logged_at").between(ntz(lo), ntz(hi))).select("log_id")
                 fresh = fresh.join(seen, "log_id", "left_anti")
         return "delta", fresh
 

@@ -17,6 +17,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparklake.functions.times import ntz
 from sparklake.plans.copylog import is_success, load_log
 from sparklake.sources.tables import distinct_rows
 
@@ -53,7 +54,7 @@ def fit_duration_model(train: DataFrame, seed: int = 7):
 def predict_durations(log: DataFrame, train_before: dt.datetime = TRAIN_BEFORE) -> DataFrame:
     """Fit on copies logged before ``train_before``, predict the rest."""
     feats = copy_features(log)
-    cut = F.lit(train_before).cast("timestamp_ntz")
+    cut = ntz(train_before)
     model = fit_duration_model(feats.where(F.col("logged_at") < cut))
     scored = model.transform(feats.where(F.col("logged_at") >= cut))
     return scored.select("log_id", F.exp("prediction").alias("predicted_seconds"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparklake.operators.merge import VersionedTable, apply_batches, batch_ids, latest_by_key
+from sparklake.operators.merge import VersionedTable, apply_batches, latest_by_key, period_batches
 from sparklake.sources.tables import read_table, workspace
 
 COLUMNS = [
@@ -272,12 +272,10 @@ def upsert_batches(spark: SparkSession, epi: DataFrame, target: str, batch_forma
     the table is compacted into a snapshot.  The ledger makes merging a batch
     again, or rerunning after a stop, a no-op.
     """
-    staged = epi.select(*COLUMNS).withColumn("_batch", F.date_format("last_updated", batch_format))
     table = VersionedTable(spark, target)
 
     def batches():
-        for b in batch_ids(staged, "_batch"):
-            yield b, staged.where(F.col("_batch") == b).drop("_batch")
+        yield from period_batches(epi.select(*COLUMNS), "last_updated", batch_format)
 
     def step(current, batch):
         entries = table.ledger()

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparklake.functions.csvtext import field_of, file_records
+from sparklake.functions.times import ntz
 from sparklake.operators.merge import VersionedTable, latest_by_key
 from sparklake.sources.lakefiles import LAKE_ROOT, classify
 from sparklake.sources.tables import read_table, workspace
@@ -601,6 +602,6 @@ def lake_incremental_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:
     crawl again after the rest landed; return the registered partitions."""
     files = lake_listing(spark, tables_dir)
     crawler = LakeCrawler(spark, workspace(spark, "lake_incremental_crawl"), CATALOG_DATABASE)
-    crawler.crawl(files.where(F.col("modified_at") < F.lit(FIRST_ARRIVAL_BEFORE)), "arrival-1")
+    crawler.crawl(files.where(F.col("modified_at") < ntz(FIRST_ARRIVAL_BEFORE)), "arrival-1")
     crawler.crawl(files, "arrival-2")
     return crawler.partitions()

@@ -4,6 +4,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from sparklake.functions.times import ntz
 from sparklake.plans import lake, saved
 from tests import lake_rules as ref
 from tests.compare import assert_same, duck
@@ -182,7 +183,7 @@ def test_incremental_crawl_keeps_partitions_and_reruns_cleanly(spark, sf001, scr
     from pyspark.sql import functions as F
     files = lake.lake_listing(spark, sf001)
     crawler = lake.LakeCrawler(spark, f"{scratch}/crawl", "test-incremental-db")
-    crawler.crawl(files.where(F.col("modified_at") < F.lit(dt.datetime(2026, 7, 1))), "a1")
+    crawler.crawl(files.where(F.col("modified_at") < ntz(dt.datetime(2026, 7, 1))), "a1")
     first = {(r.table_name, r.partition) for r in crawler.partitions().collect()}
     crawler.crawl(files, "a2")
     crawler.crawl(files, "a2")
@@ -217,7 +218,7 @@ def test_saved_query_failures_are_isolated(spark, sf001, scratch):
 def test_crawled_types_equal_full_inference(spark, sf001, scratch):
     files = lake.lake_listing(spark, sf001)
     crawler = lake.LakeCrawler(spark, f"{scratch}/crawl", "types-db")
-    crawler.crawl(files.where(F.col("modified_at") < F.lit(dt.datetime(2026, 7, 1))), "a1")
+    crawler.crawl(files.where(F.col("modified_at") < ntz(dt.datetime(2026, 7, 1))), "a1")
     crawler.crawl(files, "a2")
     inferred = {(r.table_name, r.column_name): r.data_type for r in lake.infer_lake_schema(spark, sf001).collect()}
     ddl = {"timestamp_ntz": "timestamp"}

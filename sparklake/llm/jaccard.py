@@ -178,13 +178,31 @@ def _sets(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return nodes, np.concatenate(blobs), np.concatenate([[0], np.cumsum([len(b) for b in blobs])])
 
 
-def join_regions(rows: DataFrame, percent: int) -> DataFrame:
-    """Links within small regions, each joined in one task."""
+def _sets_of_texts(column: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    found = [shingle_sets(column.slice(a, b - a), width) for a, b in ts.pieces(column)]
+    sizes = np.concatenate([np.diff(bounds) for _, bounds in found])
+    return np.concatenate([codes for codes, _ in found]), np.concatenate([[0], np.cumsum(sizes)])
+
+
+def with_codes(members: DataFrame, width: int) -> DataFrame:
+    """Shingle sets in place of texts."""
+
+    def codes(batches):
+        for batch, values, bounds in _scan(batches, width):
+            blobs = pa.array([values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("region"), batch.column("node"), blobs], names=["region", "node", "codes"])
+
+    return members.mapInArrow(codes, "region long, node long, codes binary")
+
+
+def join_regions(rows: DataFrame, percent: int, width: int = 0) -> DataFrame:
+    """Links within small regions, each joined in one task.  Rows hold texts,
+    which shuffle smaller than their shingles, or shingle sets."""
 
     def join(batches):
         for table in whole_groups(batches, "region"):
-            nodes, codes, bounds = _sets(table)
-            region = table.column("region").to_numpy()
+            nodes, region = table.column("node").to_numpy(), table.column("region").to_numpy()
+            codes, bounds = _sets_of_texts(table.column("text"), width) if width else _sets(table)[1:]
             cuts = [0, *(np.flatnonzero(region[1:] != region[:-1]) + 1), len(region)]
             links = []
             for a, b in zip(cuts[:-1], cuts[1:]):
@@ -269,25 +287,16 @@ def jaccard_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
     wanted = rows.groupBy("node").agg(F.collect_list("pivot").alias("regions"))
     wanted = saved(wanted.join(full.agg(F.first("n").alias("n"), F.min(F.struct("doc", "twin")).alias("rep")), "node"), f"{path}/wanted")
 
-    def codes(batches):
-        for batch, values, bounds in _scan(batches, width):
-            regions = batch.column("regions")
-            blobs = pa.array([values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
-            row = np.repeat(np.arange(len(batch)), np.diff(regions.offsets.to_numpy()))
-            for a in range(0, len(row), 256):
-                take = pa.array(row[a: a + 256])
-                yield pa.RecordBatch.from_arrays([regions.flatten().slice(a, 256), batch.column("node").take(take), blobs.take(take)], names=["region", "node", "codes"])
-
-    told = texts.join(wanted.select("node", "regions", "rep.doc", "rep.twin"), ["doc", "twin"]).dropDuplicates(["node"])
-    members = told.select("node", "regions", "text").mapInArrow(codes, "region long, node long, codes binary")
+    told = texts.join(wanted.select("node", "regions", "rep.doc", "rep.twin"), ["doc", "twin"]).dropDuplicates(["doc", "twin"])
+    members = told.select(F.explode("regions").alias("region"), "node", "text")
     sizes = wanted.select(F.explode("regions").alias("region"), "n").groupBy("region").agg(F.count("*").alias("docs"), F.sum("n").alias("shingles"))
     large = saved(sizes.where((F.col("docs") > region_docs) | (F.col("shingles") > REGION_SHINGLES)).select("region"), f"{path}/large")
     if large.isEmpty():
-        links = join_regions(members, percent)
+        links = join_regions(members, percent, width)
     else:
         members = saved(members, f"{path}/members")
-        links = join_regions(members.join(large, "region", "left_anti"), percent).union(
-            divide_regions(saved(members.join(large, "region", "left_semi"), f"{path}/wide"), percent, region_docs, path))
+        wide = saved(with_codes(members.join(large, "region", "left_semi"), width), f"{path}/wide")
+        links = join_regions(members.join(large, "region", "left_anti"), percent, width).union(divide_regions(wide, percent, region_docs, path))
     groups = connected(saved(links, f"{path}/links"), path)
     named = sets.join(groups, sets.whole == groups.node, "left").select("doc", "twin", "n", F.when(F.col("n") > 0, F.coalesce("component", "whole")).alias("group"))
     first = named.where("group is not null").groupBy("group").agg(F.min("doc").alias("component"))

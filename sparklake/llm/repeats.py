@@ -29,6 +29,7 @@ from sparklake.llm.common import keyed, saved, whole_groups
 
 POSITION = ts.U64((1 << 30) - 1)
 RUN_BITS, START_BITS = 7, 32
+KNOWN = np.int64(-(1 << 63))  # marks the place of a run already known to be a repeat
 SLICES_A_TASK = 50_000
 
 
@@ -62,7 +63,9 @@ def _signed(x: np.ndarray) -> pa.Array:
 
 def find_runs(texts: DataFrame, kind: Windows) -> DataFrame:
     """The runs of all documents: ``gram``, ``run`` (a hash of the run's
-    symbols), ``doc`` and ``place``."""
+    symbols), ``doc`` and ``place``.  Runs that repeat one of the same batch are
+    marked at once, so a passage of a third of all documents sends about one
+    row per batch to its gram's task."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,10 +87,16 @@ def find_runs(texts: DataFrame, kind: Windows) -> DataFrame:
                 end = stops[np.searchsorted(stops, start, side="right")]
                 pick = (least[start] & POSITION).astype(np.int64)
                 run = ts.span_hash(prefix, start, end - 1 + kind.span) ^ ts.mix((pick - start + 1).astype(ts.U64))
-                twin = part.column("twin").to_numpy()[text[start]]
-                yield pa.RecordBatch.from_arrays(
-                    [_signed(grams[pick]), _signed(run), part.column("doc").take(pa.array(text[start])), pa.array(place(twin, start - bounds[text[start]], end - start))],
-                    names=["gram", "run", "doc", "place"])
+                twin, doc = (part.column(c).to_numpy()[text[start]] for c in ("twin", "doc"))
+                gram, at = grams[pick].view(np.int64), place(twin, start - bounds[text[start]], end - start)
+                # what repeats an earlier run of this very batch is settled; it is dealt out evenly
+                order = np.lexsort((at, doc, run, gram))
+                new = np.append(True, (gram[order[1:]] != gram[order[:-1]]) | (run[order[1:]] != run[order[:-1]]))
+                first = order[new][np.cumsum(new) - 1]
+                known = order[(doc[order] != doc[first]) | (at[order] != at[first])]
+                gram[known] = ts.mix((doc[known] ^ at[known]).view(ts.U64)).view(np.int64)
+                at[known] |= KNOWN
+                yield pa.RecordBatch.from_pydict({"gram": gram, "run": run.view(np.int64), "doc": doc, "place": at})
 
     return texts.mapInArrow(scan, "gram long, run long, doc long, place long")
 
@@ -104,6 +113,12 @@ def sift_runs(runs: DataFrame) -> DataFrame:
             if not len(batch):
                 continue
             gram, run, doc, at = (batch.column(c).to_numpy() for c in names)
+            known = at < 0
+            if known.any():
+                yield pa.RecordBatch.from_pydict({"gram": gram[known], "doc": doc[known], "place": at[known] & ~KNOWN, "edge": np.zeros(known.sum(), bool)})
+                gram, run, doc, at = (x[~known] for x in (gram, run, doc, at))
+                if not len(gram):
+                    continue
             if held:
                 gram, run, doc, at = (np.insert(x, 0, y) for x, y in zip((gram, run, doc, at), held[:4]))
             new = np.ones(len(gram), bool)

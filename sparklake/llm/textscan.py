@@ -17,6 +17,7 @@ U64 = np.uint64
 BASE = 0x9E3779B97F4A7C15
 SEPARATORS = np.zeros(256, dtype=bool)
 SEPARATORS[[0x20, *range(0x09, 0x0E)]] = True
+NO_LETTERS = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -86,11 +87,11 @@ def rolling_hash(prefix: np.ndarray, width: int) -> np.ndarray:
     return mix((prefix[width:] - prefix[:n]) * powers(n, inverse=True))
 
 
-def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word (``[^\\x20\\x09-\\x0D]+``) of all
-    texts, and the ``n + 1`` bounds between the texts' words."""
+def words(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray = SEPARATORS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word (by default ``[^\\x20\\x09-\\x0D]+``) of
+    all texts, and the ``n + 1`` bounds between the texts' words."""
     inside = np.zeros(len(data) + 1, bool)
-    np.logical_not(SEPARATORS[data], out=inside[:-1])
+    np.logical_not(separators[data], out=inside[:-1])
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     edges = bounds[:-1][bounds[:-1] < len(data)]
@@ -122,7 +123,7 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
-def pieces(column: pa.ChunkedArray | pa.Array, limit: int = 8 << 20):
+def pieces(column: pa.ChunkedArray | pa.Array, limit: int = 4 << 20):
     """Row ranges whose texts hold about ``limit`` bytes, so that the work
     arrays of a scan stay small; one long text forms a range of its own."""
     _, bounds = buffers(column)

@@ -308,3 +308,15 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     groups = jaccard_groups(read_table(spark, tables_dir, "documents"))
     known = lambda c: F.nullif(F.col(c), F.lit(NO_ID))
     return groups.select(known("doc").alias("doc_id"), F.col("n").alias("n_shingles"), known("component").alias("component_id"))
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One document of each group, all columns kept: the one with the
+    smallest id (of texts sharing that id, the first by a hash of the text; of
+    repeated rows, one).  Documents without words are in no group and stay."""
+    groups = jaccard_groups(docs).withColumn("alone", F.col("n") == 0)
+    first = groups.where("not alone").groupBy("component").agg(F.min(F.struct("doc", "twin")).alias("kept")).select("kept.*")
+    kept = first.union(groups.where("alone").select("doc", "twin").distinct())
+    rows = keyed(docs, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    told = rows.select("row", "doc", "twin").join(kept, ["doc", "twin"]).dropDuplicates(["doc", "twin"])
+    return told.select("row.*")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,20 +26,40 @@ from sparklake.sources.tables import read_table
 LENGTH = 2048
 END = 0  # the id that ends every document
 LOT = 16_384
-CACHED_IDS = 4_000_000
+CACHED_IDS = 3_000_000
+# bytes between which a word can be cut: letters and common punctuation
+CLASSES = np.array([1 if chr(c).isalpha() and c < 128 else 2 if c < 128 and chr(c) in ".,;:!?" else 0 for c in range(256)], np.int8)
 _ENCODERS: dict[int, Encoder] = {}
 
 
 class Encoder:
-    """Token ids of whole texts from those of their distinct words, for
-    tokenizers that drop white space and so never join words."""
+    """Token ids of whole texts from those of their distinct words.
+
+    This holds for tokenizers that drop white space, ignore case and part
+    letters from punctuation, which the constructor verifies.  A word is also
+    cut between an ASCII letter and one of ``.,;:!?``.
+    """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        whole, *parts = (e.ids for e in self.tokenizer.encode_batch(["Ab.\nCd", "ab", ".", "cd"], add_special_tokens=False))
+        if whole != sum(parts, []):
+            raise ValueError("the tokenizer joins words, letters and punctuation, or heeds case")
+        # how the tokenizer writes Latin letters for its model
+        before = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.letters = {ord(c): "".join(x for x, _ in before(c.lower())) for c in map(chr, range(256)) if c.isalpha()}
         self.forget()
 
+    def word_ids(self, words: list[str]) -> list[list[int]]:
+        """Words of Latin letters alone go straight to the model, which is
+        several times faster; the tokenizer takes the others."""
+        model, letters, latin = self.tokenizer.model, self.letters, "\u0100"
+        plain = [w.isalpha() and max(w) < latin for w in words]
+        others = iter(self.tokenizer.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
+        return [[t.id for t in model.tokenize(w.translate(letters))] if p else next(others).ids for w, p in zip(words, plain)]
+
     def forget(self) -> None:
         self.known = np.zeros(0, ts.U64)
         self.slot = np.zeros(0, np.int64)
@@ -46,22 +67,41 @@ class Encoder:
         self.bounds = np.array([0, 1])
 
     def learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        """Add words by ascending hash, a few thousand at a time, since the
+        tokenizer's own results take far more memory than their ids."""
+        found: list[list[int]] = []
+        for i in range(0, len(words), 4096):
+            found += self.word_ids(words[i: i + 4096])
         slot = len(self.bounds) - 1 + np.arange(len(found))
-        self.ids = np.concatenate([self.ids, *found])
-        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum([len(f) for f in found])])
-        known = np.concatenate([self.known, hashes])
-        order = np.argsort(known)
-        self.known, self.slot = known[order], np.concatenate([self.slot, slot])[order]
+        size = np.fromiter(map(len, found), np.int64, len(found))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, size.sum())])
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(size)])
+        at = np.searchsorted(self.known, hashes)
+        self.known, self.slot = np.insert(self.known, at, hashes), np.insert(self.slot, at, slot)
+
+    def words(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end, bounds between texts and hash of all words."""
+        start, end, of = ts.words(data, bounds)
+        kind = CLASSES[data]
+        cut = np.flatnonzero(kind[1:] + kind[:-1] == 3) + 1
+        cut = cut[~np.isin(cut, bounds)]
+        start, end = np.sort(np.concatenate([start, cut])), np.sort(np.concatenate([end, cut]))
+        hashes = ts.word_hashes(data, start, end, lower=True)
+        # special tokens are told apart by case
+        marked = np.unique(np.searchsorted(start, np.flatnonzero(data == ord("<")), side="right") - 1)
+        for i in marked.tolist():
+            hashes[i] ^= ts.U64(zlib.crc32(data[start[i]: end[i]]))
+        return start, end, np.searchsorted(start, bounds), hashes
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and bounds."""
         if len(self.ids) > CACHED_IDS:
             self.forget()
         data, bounds = ts.buffers(column)
-        start, end, of = ts.words(data, bounds)
-        distinct, example, which = np.unique(ts.word_hashes(data, start, end), return_index=True, return_inverse=True)
-        new = np.flatnonzero(~np.isin(distinct, self.known, assume_unique=True))
+        start, end, of, hashes = self.words(data, bounds)
+        distinct, example, which = np.unique(hashes, return_index=True, return_inverse=True)
+        at = np.searchsorted(self.known, distinct)
+        new = np.flatnonzero(np.append(self.known, ts.U64(0))[at] != distinct) if len(self.known) else np.arange(len(distinct))
         if len(new):
             self.learn(distinct[new], [data[start[i]: end[i]].tobytes().decode() for i in example[new]])
         entry = self.slot[np.searchsorted(self.known, distinct)][which] if len(distinct) else np.zeros(0, np.int64)
@@ -90,7 +130,7 @@ def token_pieces(docs: DataFrame, definition: str, with_ids: bool = False, lengt
         if key not in _ENCODERS:
             _ENCODERS[key] = Encoder(shared.value)
         for batch in batches:
-            for a, b in ts.pieces(batch.column("text")):
+            for a, b in ts.pieces(batch.column("text"), 2 << 20):
                 ids, bounds = _ENCODERS[key].encode(batch.column("text").slice(a, b - a))
                 count = -(-np.diff(bounds) // length)
                 doc = np.repeat(np.arange(b - a), count)

@@ -97,7 +97,7 @@ def repeated_windows(table: pa.Table) -> pa.Table:
     near = np.flatnonzero(segment[1:] == segment[:-1])
     near = near[common_extension(prefix, start[near], start[near + 1], SPAN) == SPAN]
     same = np.zeros(len(start), bool)
-    for part in np.array_split(near, len(near) // 50_000 + 1):
+    for part in np.array_split(near, len(near) // 10_000 + 1):
         reach = np.arange(SPAN)
         same[part + 1] = (data[start[part][:, None] + reach] == data[start[part + 1][:, None] + reach]).all(axis=1)
     window = by[order]

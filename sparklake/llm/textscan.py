@@ -123,7 +123,7 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
-def pieces(column: pa.ChunkedArray | pa.Array, limit: int = 4 << 20):
+def pieces(column: pa.ChunkedArray | pa.Array, limit: int = 3 << 19):
     """Row ranges whose texts hold about ``limit`` bytes, so that the work
     arrays of a scan stay small; one long text forms a range of its own."""
     _, bounds = buffers(column)

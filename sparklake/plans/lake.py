@@ -279,17 +279,17 @@ def combine(records: DataFrame, schema: list[tuple[str, str]]) -> DataFrame:
     return data.select("path", "line", *cols)
 
 
-CUSTOMER_COLUMNS = ["id", "first_name", "last_name", "dob", "citizenship", "marital_status", "email_opt_in"]
+CUSTOMER_COLUMNS = {
+    "id": "string", "first_name": "string", "last_name": "string", "dob": "timestamp", "citizenship": "string",
+    "marital_status": "string", "email_opt_in": "boolean",
+}
 
 
 def combine_customer_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records of all customer files under one known schema; ids are text,
+    so leading zeros stay."""
     recs = lake_records(lake_listing(spark, tables_dir), tables=["customer"])
-    schema = dict(table_schema(recs))
-    out = combine(recs, [(c, schema.get(c, "string")) for c in CUSTOMER_COLUMNS])
-    return out.select(
-        "path", "line", *[F.col(c).try_cast(t).alias(c) for c, t in zip(
-            CUSTOMER_COLUMNS, ["string", "string", "string", "timestamp_ntz", "string", "string", "boolean"])]
-    )
+    return combine(recs, list(CUSTOMER_COLUMNS.items()))
 
 
 # --------------------------------------------------------------------------

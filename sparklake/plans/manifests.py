@@ -98,6 +98,15 @@ def resolve(manifests: DataFrame, run_ts: dt.datetime = RUN_TS, keep: tuple[str,
             F.try_variant_get("item", f"$.{key}", type_), F.try_variant_get("defaults", f"$.{key}", type_)
         )
 
+    def whole_number(key: str, default: int):
+        """The first stated number; one beyond 64 bits counts as the largest."""
+        def stated(v: str):
+            return F.coalesce(
+                F.try_variant_get(v, f"$.{key}", "bigint"),
+                F.when(F.try_variant_get(v, f"$.{key}", "double") >= 2.0 ** 63, F.lit((1 << 63) - 1)),
+            )
+        return F.coalesce(stated("item"), stated("defaults"), F.lit(default).cast("bigint"))
+
     src_raw = F.variant_get("item", "$.source_uri", "string")
     tgt_raw = F.variant_get("item", "$.target_uri", "string")
     src, src_ok = expand_template(src_raw, run_ts)
@@ -109,8 +118,8 @@ def resolve(manifests: DataFrame, run_ts: dt.datetime = RUN_TS, keep: tuple[str,
         (F.col("pos") + 1).cast("int").alias("seq"),
         F.when(ok, src).alias("source_uri"),
         F.when(ok, tgt).alias("target_uri"),
-        F.coalesce(option("chunk_size", "bigint"), F.lit(DEFAULT_CHUNK_SIZE).cast("bigint")).alias("chunk_size"),
-        F.coalesce(option("max_workers", "bigint"), F.lit(DEFAULT_MAX_WORKERS).cast("bigint")).alias("max_workers"),
+        whole_number("chunk_size", DEFAULT_CHUNK_SIZE).alias("chunk_size"),
+        whole_number("max_workers", DEFAULT_MAX_WORKERS).alias("max_workers"),
         checksum_flag(option("checksum", "string")).alias("checksum"),
         kms.alias("kms_key_arn"),
         sse_mode(kms).alias("sse_mode"),

@@ -1,12 +1,9 @@
-"""Reproducible synthetic tables from column specs.
+"""Reproducible synthetic tables.
 
-A spec is ``(column, provider, argument)``, as in a master-data generator:
-
-* ``(name, None, None)`` — the row id, 0 to n-1 without gaps;
-* ``(name, None, "sql expression")`` — any Spark SQL expression, which may
-  use ``id`` and this column's own uniform draws ``_u`` and ``_v`` in [0, 1);
-* ``(name, provider, {kwargs})`` or ``(name, provider, arg)`` — a named
-  value provider from :data:`PROVIDERS`.
+A table is described by a function per column that turns a :class:`Draws` (the
+row's id and the column's own random numbers) into a ``Column``.  The functions
+here make the common ones: :func:`one_of`, :func:`mostly`, :func:`birth_date`
+and :func:`expression` for any Spark SQL.
 
 Every draw is a hash of (seed, column, row id, draw), so a table depends
 only on its seed and size, never on partitioning, and any row can be
@@ -19,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,12 +36,6 @@ LAST_NAMES = [
     "Lee", "Perez", "Thompson", "White", "Harris", "Sanchez", "Clark", "Ramirez", "Lewis", "Robinson",
     "Walker", "Young", "Allen", "King", "Wright", "Scott", "Torres", "Nguyen", "Hill", "Flores",
 ]
-# ISO 3166-1 alpha-3 codes drawn for non-US citizenship.
-COUNTRY_CODES = [
-    "CAN", "MEX", "GBR", "DEU", "FRA", "ITA", "ESP", "PRT", "NLD", "BEL", "CHE", "AUT", "SWE", "NOR", "DNK",
-    "FIN", "POL", "IRL", "IND", "CHN", "JPN", "KOR", "PHL", "VNM", "BRA", "ARG", "COL", "PER", "CHL", "NGA",
-    "EGY", "ZAF", "KEN", "AUS", "NZL", "QAT", "DMA", "ISR", "TUR", "GRC",
-]
 MARITAL_STATUSES = ["single", "married", "divorced", "widowed"]
 
 
@@ -59,85 +51,82 @@ def uniform(seed: int, column: str, draw: int = 0) -> Column:
     return F.expr(uniform_sql(seed, column, draw))
 
 
-def pick(values: Sequence[str], u: Column) -> Column:
-    arr = F.array(*[F.lit(v) for v in values])
-    return F.element_at(arr, (F.floor(u * len(values)) + 1).cast("int"))
+@dataclass(frozen=True)
+class Draws:
+    """What a column of one row may use: ``id`` counts from 0 without gaps, and
+    ``number(k)`` is the column's k-th random number in [0, 1)."""
 
+    seed: int
+    column: str
 
-def _first_name(u, v, *_args, **_kw):
-    return pick(FIRST_NAMES, u)
+    @property
+    def id(self) -> Column:
+        return F.col("id")
 
+    def number(self, k: int = 0) -> Column:
+        return uniform(self.seed, self.column, k)
 
-def _last_name(u, v, *_args, **_kw):
-    return pick(LAST_NAMES, u)
 
+Maker = Callable[[Draws], Column]
 
-def _random_element(u, v, elements=None, **_kw):
-    return pick(list(elements or []), u)
 
+def _choice(values: Sequence[str], number: Column) -> Column:
+    return F.element_at(F.array(*map(F.lit, values)), (F.floor(number * len(values)) + 1).cast("int"))
 
-def _date_of_birth(u, v, minimum_age: int = 0, maximum_age: int = 115, as_of: dt.date | None = None, **_kw):
-    """A birth date giving an age from ``minimum_age`` to ``maximum_age``
-    (inclusive) on ``as_of``."""
-    as_of = as_of or dt.date(2026, 1, 1)
-    latest = as_of.replace(year=as_of.year - minimum_age)
-    earliest = as_of.replace(year=as_of.year - maximum_age - 1) + dt.timedelta(days=1)
-    span = (latest - earliest).days + 1
-    return F.date_add(F.lit(earliest), F.floor(u * span).cast("int"))
 
+def one_of(values: Sequence[str]) -> Maker:
+    """Each value equally often."""
+    return lambda draws: _choice(values, draws.number())
 
-def _country_code(u, v, *_args, **_kw):
-    return pick(COUNTRY_CODES, u)
 
+def mostly(value: str, share: float, others: Sequence[str]) -> Maker:
+    """``value`` with probability ``share``, else one of ``others``."""
+    return lambda draws: F.when(draws.number() < share, value).otherwise(_choice(others, draws.number(1)))
 
-PROVIDERS: dict[str, Callable[..., Column]] = {
-    "first_name": _first_name,
-    "last_name": _last_name,
-    "random_element": _random_element,
-    "date_of_birth": _date_of_birth,
-    "country_code": _country_code,
-}
 
+def birth_date(youngest: int, oldest: int, as_of: dt.date) -> Maker:
+    """A birth date that gives an age of ``youngest`` to ``oldest`` years on
+    ``as_of``, every day equally often."""
+    last = as_of.replace(year=as_of.year - youngest)
+    first = as_of.replace(year=as_of.year - oldest - 1) + dt.timedelta(days=1)
+    return lambda draws: F.date_add(F.lit(first), F.floor(draws.number() * ((last - first).days + 1)).cast("int"))
 
-def generate_table(spark: SparkSession, n: int, specs: Sequence[tuple], seed: int,
-                   providers: dict[str, Callable[..., Column]] | None = None,
-                   partitions: int | None = None) -> DataFrame:
-    """``n`` rows built from ``specs`` in order."""
-    registry = {**PROVIDERS, **(providers or {})}
-    base = spark.range(0, n, 1, partitions) if partitions else spark.range(0, n)
-    cols = []
-    for name, provider, arg in specs:
-        if provider is None and arg is None:
-            col = F.col("id")
-        elif provider is None:
-            expression = re.sub(r"\b_u\b", uniform_sql(seed, name, 0), arg)
-            col = F.expr(re.sub(r"\b_v\b", uniform_sql(seed, name, 1), expression))
-        else:
-            fn = registry[provider]
-            u, v = uniform(seed, name, 0), uniform(seed, name, 1)
-            col = fn(u, v, **arg) if isinstance(arg, dict) else fn(u, v, arg)
-        cols.append(col.alias(name))
-    return base.select(*cols)
 
+def expression(sql: str) -> Maker:
+    """Any Spark SQL over ``id``; ``:u`` and ``:v`` stand for two random numbers."""
+
+    def make(draws: Draws) -> Column:
+        numbers = {f":{name}": uniform_sql(draws.seed, draws.column, k) for k, name in enumerate("uv")}
+        return F.expr(re.sub(r":[uv]\b", lambda m: numbers[m[0]], sql))
+
+    return make
 
-def customer_specs(as_of: dt.date) -> list[tuple]:
-    """The master-data customer table: id, names, birth date for an age of
-    18 to 99, citizenship (USA with probability 0.95, else an alpha-3 code)
-    and one of four marital statuses."""
-    codes = ", ".join(f"'{c}'" for c in COUNTRY_CODES)
-    return [
-        ("id", None, None),
-        ("first_name", "first_name", None),
-        ("last_name", "last_name", None),
-        ("dob", "date_of_birth", {"minimum_age": 18, "maximum_age": 99, "as_of": as_of}),
-        ("citizenship", None,
-         f"CASE WHEN _u < 0.95 THEN 'USA' ELSE element_at(array({codes}), CAST(floor(_v * {len(COUNTRY_CODES)}) AS INT) + 1) END"),
-        ("marital_status", "random_element", {"elements": MARITAL_STATUSES}),
-    ]
+
+def country_codes(spark: SparkSession) -> list[str]:
+    """All ISO 3166-1 alpha-3 codes but the USA's, as Java's locales list them."""
+    locale = spark.sparkContext._jvm.java.util.Locale
+    return sorted({locale("", code).getISO3Country() for code in locale.getISOCountries()} - {"USA"})
+
+
+def generate_table(spark: SparkSession, n: int, columns: dict[str, Maker], seed: int, partitions: int | None = None) -> DataFrame:
+    """``n`` rows with the given columns, in their order."""
+    rows = spark.range(0, n, 1, partitions) if partitions else spark.range(0, n)
+    return rows.select(*[make(Draws(seed, name)).alias(name) for name, make in columns.items()])
 
 
 def generate_customers(spark: SparkSession, n: int, seed: int, as_of: dt.date, partitions: int | None = None) -> DataFrame:
-    return generate_table(spark, n, customer_specs(as_of), seed, partitions=partitions)
+    """The master-data customer table: id, names, birth date for an age of
+    18 to 99, citizenship (USA with probability 0.95, else any other country)
+    and one of four marital statuses."""
+    columns = {
+        "id": lambda draws: draws.id,
+        "first_name": one_of(FIRST_NAMES),
+        "last_name": one_of(LAST_NAMES),
+        "dob": birth_date(18, 99, as_of),
+        "citizenship": mostly("USA", 0.95, country_codes(spark)),
+        "marital_status": one_of(MARITAL_STATUSES),
+    }
+    return generate_table(spark, n, columns, seed, partitions)
 
 
 GENERATOR_SEED = 42

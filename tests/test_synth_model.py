@@ -17,11 +17,13 @@ def py_uniform(seed, column, draw, i):
 def test_generated_rows_follow_the_hash_rule(spark):
     rows = synth.generate_customers(spark, 500, 7, AS_OF).collect()
     assert [r.id for r in sorted(rows, key=lambda r: r.id)] == list(range(500))
+    codes = synth.country_codes(spark)
+    assert len(codes) > 200 and {"CAN", "ZWE"} <= set(codes)
     for r in rows:
         u = py_uniform(7, "first_name", 0, r.id)
         assert r.first_name == synth.FIRST_NAMES[int(u * len(synth.FIRST_NAMES))]
         cu, cv = py_uniform(7, "citizenship", 0, r.id), py_uniform(7, "citizenship", 1, r.id)
-        expected = "USA" if cu < 0.95 else synth.COUNTRY_CODES[int(cv * len(synth.COUNTRY_CODES))]
+        expected = "USA" if cu < 0.95 else codes[int(cv * len(codes))]
         assert r.citizenship == expected
         age = AS_OF.year - r.dob.year - ((AS_OF.month, AS_OF.day) < (r.dob.month, r.dob.day))
         assert 18 <= age <= 99
@@ -47,10 +49,10 @@ def test_generate_job_scales_with_customer_table(spark, sf001):
     assert synth.generate_table_job(spark, sf001).count() == n
 
 
-def test_expression_and_custom_provider(spark):
-    specs = [("id", None, None), ("twice", None, "id * 2"), ("coin", None, "_u < 0.5"),
-             ("const", "constant", "x")]
-    df = synth.generate_table(spark, 10, specs, 1, providers={"constant": lambda u, v, a: F.lit(a)})
+def test_expressions_and_own_columns(spark):
+    columns = {"id": lambda draws: draws.id, "twice": synth.expression("id * 2"), "coin": synth.expression(":u < 0.5"),
+               "const": lambda draws: F.lit("x")}
+    df = synth.generate_table(spark, 10, columns, 1)
     rows = df.collect()
     assert [r.twice for r in sorted(rows)] == [2 * i for i in range(10)]
     assert all(r.const == "x" for r in rows)

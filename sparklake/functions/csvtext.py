@@ -43,7 +43,7 @@ def file_records(files: DataFrame, key: str = "path", content: str = "content",
 
     Columns: ``key``, the ``carry`` columns, ``line`` (where the record starts),
     ``fields`` (array of values, null for empty), ``is_header`` and ``header``
-    (the file's header fields).
+    (the file's header fields, an empty name as an empty text).
     """
     # Cluster files by key before splitting them into lines: the line window
     # needs that clustering anyway, so the shuffle moves the same bytes, and
@@ -74,7 +74,7 @@ def file_records(files: DataFrame, key: str = "path", content: str = "content",
     return records.select(
         key, *carry, "line", fields.alias("fields"), (F.col("line") == first_line).alias("is_header")
     ).withColumn(
-        "header", F.first(F.when(F.col("is_header"), F.col("fields")), ignorenulls=True).over(
+        "header", F.first(F.when(F.col("is_header"), F.transform("fields", lambda f: F.coalesce(f, F.lit("")))), ignorenulls=True).over(
             by_record.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         )
     )

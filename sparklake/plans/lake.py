@@ -11,6 +11,8 @@ catalog database and read the master-data tables with validation.
 from __future__ import annotations
 
 import datetime as dt
+import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,8 +21,8 @@ from pyspark.sql import functions as F
 from sparklake.functions.csvtext import field_of, file_records
 from sparklake.functions.times import ntz
 from sparklake.operators.merge import VersionedTable, latest_by_key
-from sparklake.sources.lakefiles import LAKE_ROOT, classify
-from sparklake.sources.tables import read_table, workspace
+from sparklake.sources.lakefiles import LAKE_ROOT, classify, data_files
+from sparklake.sources.tables import path_exists, read_table, remove_folder, workspace
 
 CATALOG_DATABASE = "dlh-s3-mdm-catalog-db"
 FILE_CARRY = ("table_name", "partition", "partition_keys", "partition_values")
@@ -31,8 +33,9 @@ def lake_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_name(name: str) -> str:
-    """Spark rejects hyphens in database names; map them to underscores."""
-    return name.replace("-", "_")
+    """Catalogs accept only letters, digits and underscores in the names of
+    databases and tables; other characters become underscores."""
+    return re.sub(r"[^A-Za-z0-9_]", "_", name)
 
 
 # --------------------------------------------------------------------------
@@ -149,12 +152,11 @@ def typed(value: Column, data_type: str) -> Column:
     return value
 
 
-def column_values(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Unpivot records to (table_name, *keep, column_name, value): header
-    fields of data records, and partition values from each file's path.
-    Header records contribute their names with null values, so columns of
-    files without data still appear."""
-    from_fields = records.select(
+def field_values(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Unpivot records to (table_name, *keep, column_name, value).  Header
+    records contribute their names with null values, so columns of files
+    without data still appear."""
+    return records.select(
         "table_name", *keep,
         F.posexplode("header").alias("pos", "column_name"),
         "fields", "is_header",
@@ -163,11 +165,14 @@ def column_values(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         F.when(~F.col("is_header") & (F.col("pos") < F.size("fields")),
                F.try_element_at("fields", (F.col("pos") + 1).cast("int"))).alias("value"),
     )
-    from_paths = records.where(F.col("is_header")).select(
-        "table_name", *keep,
-        F.explode(F.arrays_zip(F.col("partition_keys").alias("k"), F.col("partition_values").alias("v"))).alias("kv"),
-    ).select("table_name", *keep, F.col("kv.k").alias("column_name"), F.col("kv.v").alias("value"))
-    return from_fields.unionByName(from_paths)
+
+
+def path_values(files: DataFrame) -> DataFrame:
+    """(table_name, column_name, value) of the partition folders each file
+    lies in; files without records count too."""
+    pairs = F.arrays_zip(F.col("partition_keys").alias("k"), F.col("partition_values").alias("v"))
+    return files.select("table_name", F.explode(pairs).alias("kv")).select(
+        "table_name", F.col("kv.k").alias("column_name"), F.col("kv.v").alias("value"))
 
 
 def type_tests(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -188,11 +193,11 @@ def choose_type(stats: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stats.select(*keys, F.when(F.col("n") > 0, choice).otherwise(F.lit("string")).alias("data_type"))
 
 
-def infer_types(records: DataFrame) -> DataFrame:
+def infer_types(records: DataFrame, files: DataFrame) -> DataFrame:
     """One row per table and column (header names, then partition keys) with
     the first type in ``TYPE_ORDER`` that every non-null value fits."""
     keys = ["table_name", "column_name"]
-    return choose_type(type_tests(column_values(records), keys), keys)
+    return choose_type(type_tests(field_values(records).unionByName(path_values(files)), keys), keys)
 
 
 STATS_FIELDS = ["column_name", "n", *TYPE_ORDER[:-1]]
@@ -205,7 +210,7 @@ COLUMN_STATS_TYPE = (
 def file_type_stats(records: DataFrame) -> DataFrame:
     """Per file: its columns' type tests, to combine into table types later
     without reading the file again."""
-    per_column = type_tests(column_values(records, keep=("path", "modified_at")),
+    per_column = type_tests(field_values(records, keep=("path", "modified_at")),
                             ["table_name", "path", "modified_at", "column_name"])
     return per_column.groupBy("path", "modified_at").agg(
         F.collect_list(F.struct(*STATS_FIELDS)).alias("column_stats")
@@ -213,18 +218,19 @@ def file_type_stats(records: DataFrame) -> DataFrame:
 
 
 def types_from_stats(registry: DataFrame) -> DataFrame:
-    """Table column types from per-file type tests: counts add up and a type
-    fits the table when it fits every file."""
+    """Table column types from per-file type tests and partition folders:
+    counts add up and a type fits the table when it fits every file."""
     exploded = registry.select("table_name", F.explode("column_stats").alias("s")).select("table_name", "s.*")
     keys = ["table_name", "column_name"]
-    combined = exploded.groupBy(*keys).agg(
+    combined = exploded.unionByName(type_tests(path_values(registry), keys)).groupBy(*keys).agg(
         F.sum("n").alias("n"), *[F.bool_and(t).alias(t) for t in TYPE_ORDER[:-1]]
     )
     return choose_type(combined, keys)
 
 
 def infer_lake_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return infer_types(lake_records(lake_listing(spark, tables_dir)))
+    files = lake_listing(spark, tables_dir)
+    return infer_types(lake_records(files), data_files(files))
 
 
 def column_order(stats: DataFrame) -> DataFrame:
@@ -251,16 +257,13 @@ def column_order(stats: DataFrame) -> DataFrame:
 # One table matched by column name
 # --------------------------------------------------------------------------
 
-def table_schema(records: DataFrame) -> list[tuple[str, str]]:
-    """Ordered (column, type) pairs of one table's records: header names in
-    order of first appearance, then partition keys.  A schema is a handful
-    of names, so it is brought to the driver to build the projection."""
-    types = {r.column_name: r.data_type for r in infer_types(records).collect()}
-    order = column_order(records.where(F.col("is_header"))).collect()
-    if not order:
-        return []
-    names = list(order[0].columns) + [k for k in order[0].partition_keys if k not in order[0].columns]
-    return [(n, types.get(n, "string")) for n in names]
+def column_of(name: str, data_type: str) -> Column:
+    """A record's typed value under header column or partition key ``name``."""
+    from_path = F.when(
+        F.array_contains("partition_keys", name),
+        F.try_element_at("partition_values", F.greatest(F.array_position("partition_keys", name), F.lit(1)).cast("int")),
+    )
+    return typed(F.coalesce(field_of(F.col("header"), F.col("fields"), name), from_path), data_type)
 
 
 def combine(records: DataFrame, schema: list[tuple[str, str]]) -> DataFrame:
@@ -268,15 +271,7 @@ def combine(records: DataFrame, schema: list[tuple[str, str]]) -> DataFrame:
     columns from the path); absent columns and empty or missing fields are
     null and fields beyond the header are dropped."""
     data = records.where(~F.col("is_header"))
-    cols = []
-    for name, data_type in schema:
-        from_path = F.when(
-            F.array_contains("partition_keys", name),
-            F.try_element_at("partition_values", F.greatest(F.array_position("partition_keys", name), F.lit(1)).cast("int")),
-        )
-        value = F.coalesce(field_of(F.col("header"), F.col("fields"), name), from_path)
-        cols.append(typed(value, data_type).alias(name))
-    return data.select("path", "line", *cols)
+    return data.select("path", "line", *[column_of(n, t).alias(n) for n, t in schema])
 
 
 CUSTOMER_COLUMNS = {
@@ -433,6 +428,25 @@ REGISTRY_SCHEMA = (
 )
 
 
+def catalog_columns(names: Sequence[str]) -> list[str]:
+    """Header names as a catalog table accepts them: a blank name becomes
+    ``column``, and one that repeats an earlier name in any letter case gets
+    a number."""
+    out: list[str] = []
+    for name in names:
+        base = name if name.strip() else "column"
+        unique, n = base, 1
+        while unique.lower() in {o.lower() for o in out}:
+            n += 1
+            unique = f"{base}_{n}"
+        out.append(unique)
+    return out
+
+
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 class LakeCrawler:
     """Crawls a lake listing into a catalog database.
 
@@ -440,12 +454,16 @@ class LakeCrawler:
     (one row per data file with its table, partition, header and record
     count) and one Parquet folder per table holding its typed records,
     partitioned like the lake.  A crawl parses only files that are new or
-    changed since the registry's last version, rewrites only the partitions
-    they touch (dynamic partition overwrite), registers each table in the
-    catalog and recovers its partitions, then commits the registry.  The
-    registry commit comes last and is keyed by ``crawl_id``, so rerunning a
-    crawl after a stop registers nothing twice, and partitions found by
+    changed since the registry's last version and appends the records of new
+    ones.  A changed file rewrites the partitions it touches; a new schema,
+    or an earlier crawl that stopped while publishing, rewrites the table.
+    The registry commit comes last and is keyed by ``crawl_id``, so rerunning
+    a crawl after a stop registers nothing twice, and partitions found by
     earlier crawls are kept.
+
+    The registry keeps header names as written; the registered table has them
+    in the form of :func:`catalog_columns`.  A table whose files have no
+    header yet is listed but not registered, since Parquet needs a column.
     """
 
     def __init__(self, spark: SparkSession, state_root: str, database: str = CATALOG_DATABASE, root: str = LAKE_ROOT):
@@ -460,118 +478,117 @@ class LakeCrawler:
         return current if current is not None else self.spark.createDataFrame([], REGISTRY_SCHEMA)
 
     def table_path(self, table: str) -> str:
-        return f"{self.state_root}/tables/{table}"
+        return f"{self.state_root}/tables/{catalog_name(table)}"
+
+    def full_name(self, table: str) -> str:
+        return f"{quoted(self.database)}.{quoted(catalog_name(table))}"
 
     def crawl(self, files: DataFrame, crawl_id: str) -> DataFrame:
         """Crawl ``files``; a crawl id already committed is a no-op."""
-        applied = self.registry.applied()
-        if crawl_id in applied:
+        if crawl_id in self.registry.applied():
             return self.summary()
+        # Left behind by a crawl that stopped before its commit.
+        pending = f"{self.state_root}/pending/{len(self.registry.ledger()):08d}"
+        stopped = path_exists(self.spark, pending)
+        attempt = f"{pending}/{uuid.uuid4().hex}"
+
         known = self.registered()
         data = classify(files, self.root).where(F.col("is_data"))
-        fresh = data.join(known.select("path", "modified_at"), ["path", "modified_at"], "left_anti")
-        touched = fresh.select("table_name", "partition").distinct()
-
-        # The files of touched partitions (new and changed files included)
-        # are parsed once and kept for this crawl: the new files' registry
-        # rows and the published table rows both come from this parse.
-        scope = data.join(touched, ["table_name", "partition"], "left_semi")
-        parsed = file_records(scope.select("path", "modified_at", "content", *FILE_CARRY),
-                              carry=("modified_at",) + FILE_CARRY).persist()
-        try:
-            fresh_parsed = parsed.join(fresh.select("path", "modified_at"), ["path", "modified_at"], "left_semi")
-            per_file = fresh_parsed.groupBy("path", "modified_at").agg(
-                F.count_if(~F.col("is_header")).cast("bigint").alias("data_rows"),
-                F.first("header", ignorenulls=True).alias("header"),
-            ).join(file_type_stats(fresh_parsed), ["path", "modified_at"], "left")
-            fresh_stats = fresh.drop("content", "is_data").join(per_file, ["path", "modified_at"], "left").select(
-                *[F.col(c) for c in known.columns if c not in ("data_rows", "header", "column_stats")],
-                F.coalesce("data_rows", F.lit(0)).cast("bigint").alias("data_rows"),
-                F.coalesce("header", F.array().cast("array<string>")).alias("header"),
-                F.coalesce("column_stats", F.array().cast(COLUMN_STATS_TYPE)).alias("column_stats"),
-            ).select(*known.columns)
-            pending = f"{self.state_root}/pending/{crawl_id}"
-            fresh_stats.write.mode("overwrite").parquet(pending)
-            fresh_stats = self.spark.read.schema(REGISTRY_SCHEMA).parquet(pending)
-            merged = latest_by_key(known.unionByName(fresh_stats), ["path"], ["modified_at"])
-
-            tables = sorted(r.table_name for r in fresh_stats.select("table_name").distinct().collect())
-            if tables:
-                in_tables = merged.where(F.col("table_name").isin(*tables))
-                types = {}
-                for r in types_from_stats(in_tables).collect():
-                    types.setdefault(r.table_name, {})[r.column_name] = r.data_type
-                orders = {r.table_name: r for r in column_order(in_tables).collect()}
-                for table in tables:
-                    order = orders[table]
-                    names = list(order.columns) + [k for k in order.partition_keys if k not in order.columns]
-                    schema = [(n, types.get(table, {}).get(n, "string")) for n in names]
-                    self._publish_table(parsed.where(F.col("table_name") == table),
-                                        data.where(F.col("table_name") == table), table, schema,
-                                        list(order.partition_keys))
-            self.registry.replace(crawl_id, merged)
-        finally:
-            parsed.unpersist()
+        fresh = data.drop("content").join(known.select("path", "modified_at"), ["path", "modified_at"], "left_anti").join(
+            known.select("path", F.lit(True).alias("changed")), "path", "left")
+        fresh = self._stored(fresh, f"{attempt}/files")
+        contents = data.select("path", "modified_at", "content", *FILE_CARRY)
+        if self.registry.ledger():
+            contents = contents.join(fresh.select("path", "modified_at"), ["path", "modified_at"], "left_semi")
+        records = self._stored(file_records(contents, carry=("modified_at",) + FILE_CARRY), f"{attempt}/records", "table_name")
+
+        per_file = records.groupBy("path", "modified_at").agg(
+            F.count_if(~F.col("is_header")).cast("bigint").alias("data_rows"),
+            F.first("header", ignorenulls=True).alias("header"),
+        ).join(file_type_stats(records), ["path", "modified_at"], "left")
+        rows = fresh.join(per_file, ["path", "modified_at"], "left").select(
+            *[c for c in known.columns if c not in ("data_rows", "header", "column_stats")],
+            F.coalesce("data_rows", F.lit(0)).cast("bigint").alias("data_rows"),
+            F.coalesce("header", F.array().cast("array<string>")).alias("header"),
+            F.coalesce("column_stats", F.array().cast(COLUMN_STATS_TYPE)).alias("column_stats"),
+        ).select(*known.columns)
+        merged = self._stored(latest_by_key(known.unionByName(rows), ["path"], ["modified_at"]), f"{attempt}/registry")
+
+        # Schemas and one line per table: small, whatever the lake's size.
+        touched = fresh.groupBy("table_name", "partition").agg(F.coalesce(F.bool_or("changed"), F.lit(False)).alias("changed"))
+        held = merged.groupBy("table_name", "partition").agg(F.sum("data_rows").alias("held"))
+        changes = touched.join(held, ["table_name", "partition"]).groupBy("table_name").agg(
+            F.bool_or("changed").alias("changed"), F.bool_or(F.col("changed") & (F.col("held") == 0)).alias("emptied"))
+        in_tables = merged.join(touched.select("table_name").distinct(), "table_name", "left_semi")
+        types = {(r.table_name, r.column_name): r.data_type for r in types_from_stats(in_tables).collect()}
+        orders = {r.table_name: r for r in column_order(in_tables).collect()}
+        for change in changes.orderBy("table_name").collect():
+            table = change.table_name
+            if table not in orders:
+                continue
+            keys = list(orders[table].partition_keys)
+            names = [n for n in orders[table].columns if n not in keys] + keys
+            schema = [(n, types.get((table, n), "string")) for n in names]
+            if len(names) > len(keys):
+                in_table = F.col("table_name") == table
+                self._publish_table(table, schema, keys, records.where(in_table), data.where(in_table), fresh.where(in_table),
+                                    whole=stopped or change.emptied, changed=change.changed)
+        self.registry.replace(crawl_id, merged)
+        remove_folder(self.spark, attempt)
         return self.summary()
 
-    def _publish_table(self, touched_records: DataFrame, table_files: DataFrame, table: str,
-                       schema: list[tuple[str, str]], keys: list[str]) -> None:
-        """Write the table's typed records and register it.  With an unchanged
-        schema only the touched partitions are overwritten, from the crawl's
-        parse; a new or changed schema rewrites the whole table, parsing only
-        the files outside the touched partitions again."""
-        key_order = [n for n, _ in schema if n in keys]
-        data_cols = [(n, t) for n, t in schema if n not in keys] + [(n, t) for n, t in schema if n in keys]
-        rewrite_all = self._registered_schema(table) != data_cols
-        records = touched_records
-        if rewrite_all:
-            parsed_partitions = touched_records.select("table_name", "partition").distinct()
-            rest = table_files.join(parsed_partitions, ["table_name", "partition"], "left_anti")
+    def _stored(self, df: DataFrame, path: str, *by: str) -> DataFrame:
+        df.write.partitionBy(*by).parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def _publish_table(self, table: str, schema: list[tuple[str, str]], keys: list[str], records: DataFrame,
+                       files: DataFrame, fresh: DataFrame, whole: bool, changed: bool) -> None:
+        """Add the records of fresh files to the table and register it.  The
+        table's other files are parsed again only where their rows must be
+        written anew: all for a ``whole`` rewrite or another schema, those of
+        the fresh files' partitions when a file ``changed``."""
+        columns = list(zip(catalog_columns([n for n, _ in schema]), [t for _, t in schema]))
+        parted = [c for c, _ in columns[len(columns) - len(keys):]]
+        whole = whole or self._registered_schema(table) != columns
+        if whole or changed:
+            rest = files.join(fresh.select("path", "modified_at"), ["path", "modified_at"], "left_anti")
+            if not whole:
+                rest = rest.join(fresh.select("partition").distinct(), "partition", "left_semi")
             records = records.unionByName(file_records(
-                rest.select("path", "modified_at", "content", *FILE_CARRY), carry=("modified_at",) + FILE_CARRY
-            ))
-        rows = combine(records, schema).drop("path", "line")
-        writer = rows.write.mode("overwrite")
-        if key_order:
-            writer = writer.partitionBy(*key_order)
-        if not rewrite_all and key_order:
+                rest.select("path", "modified_at", "content", *FILE_CARRY), carry=("modified_at",) + FILE_CARRY))
+        rows = records.where(~F.col("is_header")).select(
+            *[column_of(n, t).alias(c) for (n, t), (c, _) in zip(schema, columns)])
+        writer = rows.write.mode("overwrite" if whole or changed else "append").partitionBy(*parted)
+        if parted and not whole:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.table_path(table))
-        self._register(table, schema, key_order)
+        self._register(table, columns, parted)
 
     def _registered_schema(self, table: str) -> list[tuple[str, str]] | None:
-        if not self.spark.catalog.tableExists(f"{self.database}.{table}"):
+        """Columns of the table as this crawler registered it, if it did."""
+        name = self.full_name(table)
+        if not self.spark.catalog.tableExists(name):
             return None
-        fields = self.spark.table(f"`{self.database}`.`{table}`").schema.fields
-        return [(f.name, f.dataType.simpleString().replace("timestamp_ntz", "timestamp")) for f in fields]
-
-    def _location(self, table: str) -> str | None:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED `{self.database}`.`{table}`").collect()
-        for r in rows:
-            if r.col_name == "Location":
-                return r.data_type
-        return None
+        place = next((r.data_type for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+                      if r.col_name == "Location"), "")
+        if not place.rstrip("/").endswith(self.table_path(table).split(":", 1)[-1]):
+            return None
+        return [(f.name, f.dataType.simpleString().replace("timestamp_ntz", "timestamp"))
+                for f in self.spark.table(name).schema.fields]
 
-    def _register(self, table: str, schema: list[tuple[str, str]], keys: list[str]) -> None:
+    def _register(self, table: str, columns: list[tuple[str, str]], parted: list[str]) -> None:
         """Register ``table`` over its Parquet folder (replacing a registration
         with another schema or location) and add its partitions."""
-        db, name = f"`{self.database}`", f"`{self.database}`.`{table}`"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-        data_cols = [(n, t) for n, t in schema if n not in keys] + [(n, t) for n, t in schema if n in keys]
-        ddl_type = {"timestamp": "timestamp_ntz"}
-        cols = ", ".join(f"`{n}` {ddl_type.get(t, t)}" for n, t in data_cols)
-        existing = self._registered_schema(table)
-        if existing is not None:
-            same_place = (self._location(table) or "").rstrip("/").endswith(self.table_path(table).rstrip("/").split(":", 1)[-1])
-            if existing != data_cols or not same_place:
-                self.spark.sql(f"DROP TABLE {name}")
-        parted = f" PARTITIONED BY ({', '.join(f'`{k}`' for k in keys)})" if keys else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{parted} LOCATION '{self.table_path(table)}'"
-        )
-        if keys:
-            self.spark.catalog.recoverPartitions(f"{self.database}.{table}")
-        self.spark.catalog.refreshTable(f"{self.database}.{table}")
+        name = self.full_name(table)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)}")
+        if self._registered_schema(table) != columns:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        cols = ", ".join(f"{quoted(c)} {'timestamp_ntz' if t == 'timestamp' else t}" for c, t in columns)
+        by = f" PARTITIONED BY ({', '.join(map(quoted, parted))})" if parted else ""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{by} LOCATION '{self.table_path(table)}'")
+        if parted:
+            self.spark.catalog.recoverPartitions(name)
+        self.spark.catalog.refreshTable(name)
 
     def summary(self) -> DataFrame:
         """One row per crawled table: location, files, data records, columns
@@ -582,7 +599,8 @@ class LakeCrawler:
         )
         return counts.join(column_order(reg), "table_name", "left").select(
             "table_name", F.concat(F.lit(self.root), F.col("table_name"), F.lit("/")).alias("location"),
-            "file_count", "data_rows", "columns", "partition_keys",
+            "file_count", "data_rows",
+            *[F.coalesce(c, F.array().cast("array<string>")).alias(c) for c in ("columns", "partition_keys")],
         )
 
     def partitions(self) -> DataFrame:

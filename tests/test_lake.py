@@ -46,6 +46,8 @@ def test_infer_schema_matches_brute_force(spark, request, which):
     tables = request.getfixturevalue(which)
     values = {}
     for path, c, recs in parsed(tables):
+        for k, v in zip(c["keys"], c["values"]):
+            values.setdefault((c["table"], k), []).append(v)
         if not recs:
             continue
         header = recs[0][1]
@@ -54,8 +56,6 @@ def test_infer_schema_matches_brute_force(spark, request, which):
         for _, fields in recs[1:]:
             for name in header:
                 values[(c["table"], name)].append(ref.value(header, fields, name))
-        for k, v in zip(c["keys"], c["values"]):
-            values.setdefault((c["table"], k), []).append(v)
     exp = {k: ref.infer(v) for k, v in values.items()}
     got = {(r.table_name, r.column_name): r.data_type for r in lake.infer_lake_schema(spark, tables).collect()}
     assert got == exp
@@ -225,3 +225,67 @@ def test_crawled_types_equal_full_inference(spark, sf001, scratch):
     for table in {t for t, _ in inferred}:
         for f in spark.table(f"types_db.{table}").schema.fields:
             assert ddl.get(f.dataType.simpleString(), f.dataType.simpleString()) == inferred[(table, f.name)], (table, f.name)
+
+
+def made_up_files(spark, files):
+    """A listing of files made up for the test: (path below the root, day, text)."""
+    rows = [(ref.ROOT + path, len(text), dt.datetime(2026, 1, day), text) for path, day, text in files]
+    return spark.createDataFrame(rows, "path string, size long, modified_at timestamp_ntz, content string")
+
+
+def test_crawl_registers_tables_beside_awkward_files(spark, scratch):
+    files = made_up_files(spark, [
+        ("hollow/a.csv", 1, ""),
+        ("hollow_days/day=2026-01-01/a.csv", 1, ""),
+        ("cases/a.csv", 1, "id,ID,line\n1,x,7\n"),
+        ("blank/a.csv", 1, "id,,path\n1,y,p\n"),
+        ("odd-name/n=1/a.csv", 1, "v\n5\n"),
+        ("odd-name/n=x/a.csv", 1, ""),
+    ])
+    crawler = lake.LakeCrawler(spark, f"{scratch}/crawl", "awkward-db")
+    got = {r.table_name: (r.file_count, r.data_rows, r.columns, r.partition_keys) for r in crawler.crawl(files, "c1").collect()}
+    assert got == {
+        "hollow": (1, 0, [], []),
+        "hollow_days": (1, 0, [], ["day"]),
+        "cases": (1, 1, ["id", "ID", "line"], []),
+        "blank": (1, 1, ["id", "", "path"], []),
+        "odd-name": (2, 1, ["v"], ["n"]),
+    }
+    assert [r.asDict() for r in spark.table("awkward_db.cases").collect()] == [{"id": 1, "ID_2": "x", "line": 7}]
+    assert [r.asDict() for r in spark.table("awkward_db.blank").collect()] == [{"id": 1, "column": "y", "path": "p"}]
+    assert [r.asDict() for r in spark.table("awkward_db.odd_name").collect()] == [{"v": 5, "n": "1"}]
+
+
+def test_later_crawls_write_only_what_changed(spark, scratch):
+    first = [("flat/a.csv", 1, "v\n1\n2\n"), ("days/d=1/a.csv", 1, "v\n1\n"), ("days/d=2/a.csv", 1, "v\n2\n")]
+    crawler = lake.LakeCrawler(spark, f"{scratch}/crawl", "later-db")
+    crawler.crawl(made_up_files(spark, first), "c1")
+
+    def rows(table):
+        return sorted(tuple(r) for r in spark.table(f"later_db.{table}").collect())
+
+    def written(table):
+        return set(spark.table(f"later_db.{table}").inputFiles())
+
+    before = written("flat"), written("days")
+    second = first + [("flat/b.csv", 2, "v\n3\n"), ("days/d=1/b.csv", 2, "v\n5\n")]
+    crawler.crawl(made_up_files(spark, second), "c2")
+    assert rows("flat") == [(1,), (2,), (3,)] and rows("days") == [(1, 1), (2, 2), (5, 1)]
+    assert before[0] < written("flat") and before[1] < written("days")
+
+    emptied = [("flat/a.csv", 3, "v\n9\n"), *second[1:2], ("days/d=2/a.csv", 3, "v\n"), *second[3:]]
+    crawler.crawl(made_up_files(spark, emptied), "c3")
+    assert rows("flat") == [(3,), (9,)] and rows("days") == [(1, 1), (5, 1)]
+
+
+def test_crawl_stopped_before_its_commit_repeats_no_rows(spark, scratch, monkeypatch):
+    crawler = lake.LakeCrawler(spark, f"{scratch}/crawl", "stopped-db")
+    files = [("flat/a.csv", 1, "v\n1\n")]
+    crawler.crawl(made_up_files(spark, files), "c1")
+    files = made_up_files(spark, files + [("flat/b.csv", 2, "v\n2\n")])
+    with monkeypatch.context() as patch:
+        patch.setattr(crawler.registry, "replace", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            crawler.crawl(files, "c2")
+    crawler.crawl(files, "c3")
+    assert sorted(r.v for r in spark.table("stopped_db.flat").collect()) == [1, 2]

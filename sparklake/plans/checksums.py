@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sparklake.functions.checksums import crc32c, crc32c_parts, crc_base64
 from sparklake.deploy import ship_package
-from sparklake.sources.tables import read_table
+from sparklake.sources.tables import distinct_rows, read_table
 
 PART_SIZE = 4096
 
@@ -78,3 +78,44 @@ def mirror_checksum_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     ship_package(spark)
     return mirror_checksum_mismatches(read_table(spark, tables_dir, "object_blobs"),
                                       read_table(spark, tables_dir, "target_objects"))
+
+
+# --------------------------------------------------------------------------
+# Checksums of objects copied in parts
+# --------------------------------------------------------------------------
+
+CRC_TEXT = "^[A-Za-z0-9+/]{6}==$"  # base64 of four bytes
+
+
+def composite_checksums(targets: DataFrame, uploads: DataFrame, parts: DataFrame) -> DataFrame:
+    """Recorded composite checksums (``<crc>-<parts>``) against those that the
+    parts of the object's latest finished upload give.
+
+    The composite is the CRC-32C of the parts' own CRCs in part order.  An
+    upload's parts meet in one row; stores allow at most 10,000 of them."""
+    recorded = targets.where(F.col("checksum_crc32c").contains("-")).select(
+        "bucket", "object_key", "etag", F.col("checksum_crc32c").alias("recorded"))
+    latest = uploads.where(F.col("completed_at").isNotNull()).groupBy("bucket", "object_key", "etag").agg(
+        F.max(F.struct("completed_at", "upload_id"))["upload_id"].alias("upload_id"))
+    wanted = recorded.join(latest, ["bucket", "object_key", "etag"], "left")
+
+    crc = F.when(F.col("checksum_crc32c").rlike(CRC_TEXT), F.hex(F.unbase64("checksum_crc32c")))
+    joined = distinct_rows(parts, "upload_id", "part_number", "checksum_crc32c").join(
+        wanted.select("upload_id"), "upload_id", "left_semi"
+    ).groupBy("upload_id").agg(
+        F.sort_array(F.collect_list(F.struct("part_number", crc.alias("crc")))).alias("crcs"))
+    whole = ~F.exists("crcs", lambda p: p["crc"].isNull())
+    expected = joined.select(
+        "upload_id", F.size("crcs").alias("n"),
+        F.when(whole, F.unhex(F.array_join(F.transform("crcs", lambda p: p["crc"]), ""))).alias("bytes"),
+    ).select("upload_id", "n", crc_base64(crc32c(F.col("bytes"))).alias("crc")).select(
+        "upload_id", F.concat("crc", F.lit("-"), F.col("n").cast("string")).alias("expected"))
+    return wanted.join(expected, "upload_id", "left").select(
+        "bucket", "object_key", "recorded", "expected",
+        F.when(F.col("expected").isNull(), "unknown").when(F.col("expected") == F.col("recorded"), "match")
+        .otherwise("mismatch").alias("result"))
+
+
+def composite_checksum_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ship_package(spark)
+    return composite_checksums(*[read_table(spark, tables_dir, t) for t in ("target_objects", "multipart_uploads", "upload_parts")])

@@ -381,20 +381,21 @@ def customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 ACCOUNT_TYPES = [("account_id", "bigint"), ("customer_id", "bigint"), ("opened_on", "date"), ("balance", "double"), ("status", "string")]
 
 
-def scan_account_range(files: DataFrame, first: dt.date, last: dt.date, root: str = LAKE_ROOT) -> DataFrame:
+def scan_account_range(files: DataFrame, first: dt.date = dt.date.min, last: dt.date = dt.date.max,
+                       root: str = LAKE_ROOT) -> DataFrame:
     """Records of the ``account`` partitions whose ``load_date`` lies in
     [first, last].  The range is applied to the file paths before any content
     is read: a string range on ``path`` reaches the Parquet scan of the
     listing, then the exact date test keeps the partitions in range."""
     prefix = f"{root}account/load_date="
-    lo, hi = f"{prefix}{first.isoformat()}", f"{prefix}{(last + dt.timedelta(days=1)).isoformat()}"
-    pruned = files.where((F.col("path") >= lo) & (F.col("path") < hi))
+    upper = f"{prefix}{last.isoformat()}0"  # sorts after everything in the last day's folder
+    pruned = files.where((F.col("path") >= f"{prefix}{first.isoformat()}") & (F.col("path") < upper))
     data = classify(pruned, root).where(F.col("is_data") & (F.col("table_name") == "account"))
     load_date = F.try_to_date(
         F.try_element_at("partition_values", F.greatest(F.array_position("partition_keys", "load_date"), F.lit(1)).cast("int")),
         "yyyy-MM-dd",
     )
-    in_range = data.withColumn("load_date", load_date).where(F.col("load_date").between(F.lit(first), F.lit(last)))
+    in_range = data.withColumn("load_date", load_date).where(F.col("load_date").between(*[F.lit(d.isoformat()).cast("date") for d in (first, last)]))
     recs = file_records(in_range, carry=("load_date",)).where(~F.col("is_header"))
     tests = {}
     values = {}
@@ -417,6 +418,40 @@ def account_partition_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_account_range(lake_listing(spark, tables_dir), dt.date(2026, 3, 1), dt.date(2026, 3, 31))
 
 
+# --------------------------------------------------------------------------
+# Customers with their accounts and addresses
+# --------------------------------------------------------------------------
+
+def holdings(customers: DataFrame, accounts: DataFrame, addresses: DataFrame) -> DataFrame:
+    """One row per customer id found in any input, with its number of records
+    in each and the balance of its open accounts.
+
+    The inputs are stacked and counted in one aggregate instead of joined, so
+    repeated records never multiply and a customer with very many accounts
+    is reduced before the shuffle."""
+    def part(df: DataFrame, key: str, **values) -> DataFrame:
+        zero = {"customer_records": 0, "accounts": 0, "open_balance": 0.0, "addresses": 0}
+        cols = {n: values.get(n, F.lit(v)) for n, v in zero.items()}
+        return df.where(F.col(key).isNotNull()).select(
+            F.col(key).alias("customer_id"), *[c.cast("double" if n == "open_balance" else "bigint").alias(n) for n, c in cols.items()])
+
+    balance = F.when(F.col("status") == "open", F.col("balance")).otherwise(0.0)
+    found = part(customers, "id", customer_records=F.lit(1)).unionByName(
+        part(accounts, "customer_id", accounts=F.lit(1), open_balance=F.coalesce(balance, F.lit(0.0)))
+    ).unionByName(part(addresses, "customer_id", addresses=F.lit(1)))
+    return found.groupBy("customer_id").agg(
+        *[F.sum(c).alias(c) for c in ("customer_records", "accounts", "open_balance", "addresses")])
+
+
+def customer_holdings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files = lake_listing(spark, tables_dir)
+    records = lake_records(files, tables=["customer_address"]).where(
+        ~F.col("is_header") & (F.size("fields") == F.size("header")))
+    customer = field_of(F.col("header"), F.col("fields"), "customer_id")
+    addresses = records.select(F.when(fits(customer)["bigint"], customer.try_cast("bigint")).alias("customer_id"))
+    return holdings(scan_customers(files), scan_account_range(files), addresses)
+
+
 # --------------------------------------------------------------------------
 # Crawl: file registry, catalog tables and partitions
 # --------------------------------------------------------------------------

@@ -9,9 +9,12 @@ leading slashes removed; joins between the listings use that derived key.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparklake.functions.times import ntz
 from sparklake.sources.tables import distinct_rows, read_table
 
 MIRROR_BUCKET = "dlh-hub-mirror"
@@ -33,7 +36,7 @@ def sources(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
 
 def storage_by_class(objects: DataFrame) -> DataFrame:
     return objects.rollup("bucket", "storage_class").agg(
-        F.count_distinct("object_id").alias("objects"),
+        F.count("object_id").alias("objects"),
         F.sum("size").cast("bigint").alias("bytes"),
     )
 
@@ -333,3 +336,31 @@ WHERE octet_length(content) > 0
 GROUP BY content
 HAVING count(*) >= 2
 """
+
+
+# --------------------------------------------------------------------------
+# Parts left behind by stopped chunked copies
+# --------------------------------------------------------------------------
+
+UPLOADS_AS_OF = dt.datetime(2027, 3, 1)
+COPY_TIME_LIMIT = dt.timedelta(seconds=900)
+
+
+def stopped_upload_parts(uploads: DataFrame, parts: DataFrame, as_of: dt.datetime = UPLOADS_AS_OF) -> DataFrame:
+    """Staged parts, and their bytes, of copies that neither finished nor can
+    still be running: they cost storage until someone removes them."""
+    stopped = uploads.where(F.col("completed_at").isNull() & (F.col("started_at") < ntz(as_of - COPY_TIME_LIMIT)))
+    return distinct_rows(parts, "upload_id", "part_number", "size").join(
+        stopped.select("upload_id", "bucket", "object_key"), "upload_id"
+    ).select("upload_id", "part_number", "bucket", "object_key", "size")
+
+
+def copy_parts_commit_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stopped_upload_parts(read_table(spark, tables_dir, "multipart_uploads"), read_table(spark, tables_dir, "upload_parts"))
+
+
+COPY_PARTS_COMMIT_AUDIT_SQL = """
+SELECT DISTINCT p.upload_id, p.part_number, u.bucket, u.object_key, p.size
+FROM upload_parts p JOIN multipart_uploads u USING (upload_id)
+WHERE u.completed_at IS NULL AND u.started_at < TIMESTAMP '2027-03-01 00:00:00' - INTERVAL 900 SECOND
+"""

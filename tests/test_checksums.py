@@ -89,3 +89,25 @@ def test_mirror_checksum_audit_matches_brute_force(spark, request, which):
         if key in targets and targets[key] != b64(slow_crc(c)):
             exp.append((i, key, b64(slow_crc(c)), targets[key]))
     assert sorted(tuple(r) for r in checksums.mirror_checksum_audit(spark, tables).collect()) == sorted(exp)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_composite_checksums_match_brute_force(spark, request, which):
+    tables = request.getfixturevalue(which)
+    con = duck(tables)
+    parts = {}
+    for upload, number, crc in con.execute("SELECT upload_id, part_number, checksum_crc32c FROM upload_parts").fetchall():
+        parts.setdefault(upload, {})[number] = crc
+    latest = {}
+    for row in con.execute("SELECT bucket, object_key, etag, completed_at, upload_id FROM multipart_uploads "
+                           "WHERE completed_at IS NOT NULL").fetchall():
+        latest[row[:3]] = max(latest.get(row[:3], row[3:]), row[3:])
+    exp = []
+    for bucket, key, etag, recorded in con.execute("SELECT bucket, object_key, etag, checksum_crc32c FROM target_objects "
+                                                   "WHERE contains(checksum_crc32c, '-')").fetchall():
+        crcs = [c for _, c in sorted(parts.get(latest.get((bucket, key, etag), (None, None))[1], {}).items())]
+        good = crcs and all(c is not None and len(c) == 8 and len(base64.b64decode(c)) == 4 for c in crcs)
+        expected = f"{b64(slow_crc(b''.join(map(base64.b64decode, crcs))))}-{len(crcs)}" if good else None
+        exp.append((bucket, key, recorded, expected, "unknown" if not good else "match" if expected == recorded else "mismatch"))
+    got = sorted((tuple(r) for r in checksums.composite_checksum_audit(spark, tables).collect()), key=repr)
+    assert got == sorted(exp, key=repr)

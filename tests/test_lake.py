@@ -289,3 +289,31 @@ def test_crawl_stopped_before_its_commit_repeats_no_rows(spark, scratch, monkeyp
             crawler.crawl(files, "c2")
     crawler.crawl(files, "c3")
     assert sorted(r.v for r in spark.table("stopped_db.flat").collect()) == [1, 2]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_holdings_match_brute_force(spark, request, which):
+    tables = request.getfixturevalue(which)
+    exp = {}
+
+    def add(customer, place, amount=1):
+        exp.setdefault(customer, [0, 0, 0.0, 0])[place] += amount
+
+    for row in _customer_checks(tables)[0]:
+        add(row[2], 0)
+    for path, c, recs in parsed(tables):
+        for _, fields in recs[1:]:
+            get = lambda n: ref.value(recs[0][1], fields, n)
+            customer = get("customer_id")
+            if len(fields) != len(recs[0][1]) or customer is None or not ref.fits(customer, "bigint"):
+                continue
+            if c["table"] == "customer_address":
+                add(int(customer), 3)
+            if c["table"] == "account" and all(get(n) is None or ref.fits(get(n), t) for n, t in (
+                    ("account_id", "bigint"), ("opened_on", "date"), ("balance", "double"))):
+                add(int(customer), 1)
+                add(int(customer), 2, float(get("balance") or 0) if get("status") == "open" else 0.0)
+    got = {r.customer_id: list(r)[1:] for r in lake.customer_holdings(spark, tables).collect()}
+    assert set(got) == set(exp)
+    for customer, values in exp.items():
+        assert got[customer] == pytest.approx(values)

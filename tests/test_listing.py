@@ -12,6 +12,7 @@ EXACT = [
     (listing.mirror_listing_audit, listing.MIRROR_LISTING_AUDIT_SQL),
     (listing.target_encryption_audit, listing.TARGET_ENCRYPTION_AUDIT_SQL),
     (listing.duplicate_blob_content, listing.DUPLICATE_BLOB_CONTENT_SQL),
+    (listing.copy_parts_commit_audit, listing.COPY_PARTS_COMMIT_AUDIT_SQL),
 ]
 
 

@@ -2,8 +2,10 @@
 
 Rules allow or block a host with its subdomains below a path.  For pages that
 no rule covers, each host's paths are generalised into a tree of templates:
-segments that vary become wildcards, branches whose labelled pages look alike
-merge, and a template is rejected if enough of its labelled pages are blocked.
+rare segments become the wildcard ``*``, branches whose labelled pages look
+alike merge into ``+``, and a template is rejected if enough of its pages are
+labelled and most of those are blocked.  A few labelled segments say nothing
+about the many rare ones beside them, so they leave ``*`` for ``+``.
 Labels are the verdicts of the rules.  The tree is built from counts of
 generalised paths, so a host with a third of all pages is a few rows.
 """
@@ -22,6 +24,7 @@ RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/"
 DEPTH = 4  # segments that templates tell apart
 SHARE = 0.02  # a segment with less of its branch's pages is variable
 PRIOR, WEIGHT = 0.1, 5.0  # blocked share that a template without labels has, and the labels it is worth
+FAIR = 0.25  # share that must be labelled before labels speak for the rest
 ALIKE = 2.0  # standard errors within which two blocked shares count as alike
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -56,19 +59,23 @@ def template_verdicts(paths: DataFrame, path: str) -> DataFrame:
         nodes = nodes.withColumn("segment", F.coalesce(F.get("shape", F.lit(depth - 1)), F.lit("")))
         branches = nodes.groupBy("host", "template", "segment").agg(*sums)
         whole = branches.groupBy("host", "template").agg(*[F.sum(c).alias(f"all_{c}") for c in ("pages", "known", "blocked")])
-        told = branches.join(whole, ["host", "template"])
+        told = branches.join(whole, ["host", "template"]).withColumn("rare", F.col("pages") < SHARE * F.col("all_pages"))
+        # rare segments count once each here, however many pages they have
+        tails = told.where("rare").groupBy("host", "template").agg((F.count_if(F.col("known") > 0) - WEIGHT >= FAIR * F.count("*")).alias("spoken"))
+        told = told.join(tails, ["host", "template"], "left")
         # the other branches' blocked share, and how far this one may stray from it
         rest = F.col("all_known") - F.col("known")
         pooled = F.col("all_blocked") / F.greatest("all_known", F.lit(1))
         apart = F.abs(F.col("blocked") / F.greatest("known", F.lit(1)) - (F.col("all_blocked") - F.col("blocked")) / F.greatest(rest, F.lit(1)))
         error = F.sqrt(pooled * (1 - pooled) * (1 / F.greatest("known", F.lit(1)) + 1 / F.greatest(rest, F.lit(1))))
         alike = (F.col("known") > 0) & (rest > 0) & (apart <= ALIKE * error)
-        literal = (F.col("pages") >= SHARE * F.col("all_pages")) & ~alike
-        kept = told.where(literal).select("host", "template", "segment", F.col("segment").alias("name"))
+        name = F.when(~F.col("rare") & ~alike, F.col("segment")).when(~F.col("rare") | (~F.col("spoken") & (F.col("known") > 0)), "+")
+        kept = told.select("host", "template", "segment", name.alias("name")).where("name is not null")
         nodes = nodes.join(kept, ["host", "template", "segment"], "left")
         nodes = nodes.withColumn("template", F.concat("template", F.lit("/"), F.coalesce("name", F.lit("*")))).drop("segment", "name")
         nodes = saved(nodes, f"{path}/{depth}")
-    purity = nodes.groupBy("host", "template").agg(*sums).select("host", "template", ((F.col("blocked") + PRIOR * WEIGHT) / (F.col("known") + WEIGHT) > 0.5).alias("rejected"))
+    rejected = ((F.col("blocked") + PRIOR * WEIGHT) / (F.col("known") + WEIGHT) > 0.5) & (F.col("known") >= FAIR * F.col("pages"))
+    purity = nodes.groupBy("host", "template").agg(*sums).select("host", "template", rejected.alias("rejected"))
     return nodes.join(purity, ["host", "template"]).select("host", "shape", "template", "rejected")
 
 

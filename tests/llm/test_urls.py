@@ -33,3 +33,15 @@ def test_templates_carry_verdicts_to_pages_without_a_rule(spark):
     rows = [(i, f"http://shop.org/{kind}/{c}{name(i)}", "") for i, (kind, c) in enumerate(pages)]
     got = judge_pages(spark.createDataFrame(rows, SCHEMA), rules).where("rule is null").collect()
     assert {(r.path.split("/")[1], r.verdict) for r in got} == {("ads", "block"), ("docs", "allow"), ("new", "allow")}
+
+
+def test_few_labelled_pages_do_not_speak_for_a_long_tail(spark):
+    name = lambda i: "".join(chr(97 + i // 26 ** k % 26) for k in range(3))
+    blocked = [f"{part}/{name(i)}" for part in ("es", "fr") for i in range(10)]
+    tail = [f"u{name(i)}/{name(7 * i)}" for i in range(2000)]
+    # the second host's blocked branches are common, and so alike that they merge
+    paths = [("few.net", p) for p in blocked + tail] + [("many.net", p) for p in blocked * 50 + tail]
+    rows = [(i, f"http://{host}/{p}", "") for i, (host, p) in enumerate(paths)]
+    got = judge_pages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len(got) == len(rows)
+    assert all(r.verdict == ("block" if r.rule else "allow") for r in got)

@@ -54,11 +54,16 @@ def word_slots(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return (np.stack([whole, stem]) >> ts.U64(64 - WORD_BITS)).astype(np.int64), of, start, end
 
 
-def text_scores(scores: np.ndarray, slots: np.ndarray, of: np.ndarray) -> np.ndarray:
-    """The score of every word: its own or its stem's, whichever is higher.
-    Only a word's first use in a text can score above zero, so a text that
-    repeats one word over and over gathers no evidence."""
-    out = scores[slots].max(axis=0)
+def text_scores(scores: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """The score of every word: its own or its stem's, whichever is higher."""
+    return scores[slots].max(axis=0)
+
+
+def first_uses(score: np.ndarray, slots: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """Word scores for judging whole texts: only a word's first use in a text
+    can score above zero, so a text that repeats one word over and over
+    gathers no evidence.  Their segments lie within those of the full scores."""
+    out = score.copy()
     high = np.flatnonzero(out > 0)
     text = np.searchsorted(of, high, side="right") - 1
     _, first = np.unique(text << WORD_BITS | slots[0, high], return_index=True)
@@ -112,7 +117,7 @@ def maximal_segments(score: np.ndarray) -> list[tuple[int, int, float]]:
 def evidence(model: ToxicityModel, slots: np.ndarray, of: np.ndarray) -> np.ndarray:
     """Per text, how far its segments exceed what chance gives: the sum over
     segments of decay * score less the log of the expected count."""
-    score = text_scores(model.scores, slots, of)
+    score = first_uses(text_scores(model.scores, slots), slots, of)
     out = np.zeros(len(of) - 1)
     texts = np.unique(np.searchsorted(of, np.flatnonzero(score > 0), side="right") - 1)
     for t in texts.tolist():
@@ -215,7 +220,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def toxic_passages(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Every significant toxic passage: ``doc_id``, ``passage`` and the log of
-    how far its score exceeds chance."""
+    how far its score exceeds chance.  Words count each time they are used, so
+    a passage is found also if an earlier one has the same words."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scan(batches):
@@ -224,7 +230,7 @@ def toxic_passages(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 part, m, rows = batch.slice(a, b - a), shared.value, []
                 data = ts.buffers(part.column("text"))[0]
                 slots, of, start, end = word_slots(part.column("text"))
-                score = text_scores(m.scores, slots, of)
+                score = text_scores(m.scores, slots)
                 for t, doc in enumerate(part.column("doc_id").to_pylist()):
                     low, high = of[t], of[t + 1]
                     for x, y, s in maximal_segments(score[low:high]):

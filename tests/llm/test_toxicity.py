@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from sparklake.llm import toxicity as tx
 
@@ -45,3 +46,17 @@ def test_unseen_texts_are_told_apart(spark):
     assert left.columns == docs.columns and {2000, 2001, None, 2002} <= kept
     assert sum((i in kept) == bool(t) for i, t in labels[800:]) <= 8
     assert tx.without_toxic(spark.createDataFrame([], SCHEMA), spark.createDataFrame([], "doc_id long, toxic int")).count() == 0
+
+
+def test_passages_with_the_same_words_are_all_found(spark):
+    insult, calm = "scumbag vermin filth", " ".join(f"word{i}" for i in range(100))  # made up for the test
+    slots = tx.word_slots(pa.array([insult]))[0]
+    scores = np.full(1 << tx.WORD_BITS, -tx.DRIFT)
+    scores[slots[0]] = 4.0
+    model = tx.ToxicityModel(scores, 1.0, -4.0, 1.0, 0.0)
+    texts = [(1, f"{calm} {insult} {calm} {insult} {calm}"), (2, calm), (3, None)]
+    found = tx.toxic_passages(spark.createDataFrame(texts, "doc_id long, text string"), model).collect()
+    assert [(r.doc_id, r.passage) for r in found] == [(1, insult)] * 2
+    # the text as a whole gathers no evidence from the repetition
+    once, twice = (tx.evidence(model, *tx.word_slots(pa.array([t]))[:2])[0] for t in (f"{calm} {insult} {calm} {calm} a b c", texts[0][1]))
+    assert once == twice > 0

@@ -6,13 +6,15 @@ rare segments become the wildcard ``*``, branches whose labelled pages look
 alike merge into ``+``, and a template is rejected if enough of its pages are
 labelled and most of those are blocked.  A few labelled segments say nothing
 about the many rare ones beside them, so they leave ``*`` for ``+``.
-Labels are the verdicts of the rules.  The tree is built from counts of
+Labels are the verdicts of the rules.  A template is split further as long as
+it holds pages both with and without a label.  The tree is built from counts of
 generalised paths, so a host with a third of all pages is a few rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,6 @@ from sparklake.llm.common import folder, saved
 from sparklake.sources.tables import read_table
 
 RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block"))
-DEPTH = 4  # segments that templates tell apart
 SHARE = 0.02  # a segment with less of its branch's pages is variable
 PRIOR, WEIGHT = 0.1, 5.0  # blocked share that a template without labels has, and the labels it is worth
 FAIR = 0.25  # share that must be labelled before labels speak for the rest
@@ -53,16 +54,23 @@ def template_verdicts(paths: DataFrame, path: str) -> DataFrame:
     ``host``, ``shape`` (generalised segments) and ``label`` (blocked: 1,
     allowed: 0, unknown: null)."""
     shapes = paths.groupBy("host", "shape").agg(F.count("*").alias("pages"), F.count("label").alias("known"), F.sum(F.coalesce("label", F.lit(0))).alias("blocked"))
-    nodes = saved(shapes.withColumn("template", F.lit("")), f"{path}/0")
-    sums = [F.sum(c).alias(c) for c in ("pages", "known", "blocked")]
-    for depth in range(1, DEPTH + 1):
-        nodes = nodes.withColumn("segment", F.coalesce(F.get("shape", F.lit(depth - 1)), F.lit("")))
-        branches = nodes.groupBy("host", "template", "segment").agg(*sums)
-        whole = branches.groupBy("host", "template").agg(*[F.sum(c).alias(f"all_{c}") for c in ("pages", "known", "blocked")])
-        told = branches.join(whole, ["host", "template"]).withColumn("rare", F.col("pages") < SHARE * F.col("all_pages"))
+    nodes, settled, depth = shapes.withColumn("template", F.lit("")), [], 0
+    rejected = ((F.col("all_blocked") + PRIOR * WEIGHT) / (F.col("all_known") + WEIGHT) > 0.5) & (F.col("all_known") >= FAIR * F.col("all_pages"))
+    while True:
+        whole = nodes.groupBy("host", "template").agg(*[F.sum(c).alias(f"all_{c}") for c in ("pages", "known", "blocked")], F.count("*").alias("shapes"), F.max(F.size("shape")).alias("longest"))
+        # only where some pages have labels and others wait for them does a finer template matter
+        splits = (F.col("all_known") > 0) & (F.col("all_known") < F.col("all_pages")) & (F.col("shapes") > 1) & (F.col("longest") > depth)
+        told = saved(nodes.join(whole.withColumn("splits", splits), ["host", "template"]), f"{path}/{depth}")
+        settled.append(told.where("not splits").select("host", "shape", "template", rejected.alias("rejected")))
+        nodes = told.where("splits").withColumn("segment", F.coalesce(F.get("shape", F.lit(depth)), F.lit("")))
+        if nodes.isEmpty():
+            return reduce(DataFrame.union, settled)
+        depth += 1
+        branches = nodes.groupBy("host", "template", "segment", "all_pages", "all_known", "all_blocked").agg(*[F.sum(c).alias(c) for c in ("pages", "known", "blocked")])
+        branches = branches.withColumn("rare", F.col("pages") < SHARE * F.col("all_pages"))
         # rare segments count once each here, however many pages they have
-        tails = told.where("rare").groupBy("host", "template").agg((F.count_if(F.col("known") > 0) - WEIGHT >= FAIR * F.count("*")).alias("spoken"))
-        told = told.join(tails, ["host", "template"], "left")
+        tails = branches.where("rare").groupBy("host", "template").agg((F.count_if(F.col("known") > 0) - WEIGHT >= FAIR * F.count("*")).alias("spoken"))
+        branches = branches.join(tails, ["host", "template"], "left")
         # the other branches' blocked share, and how far this one may stray from it
         rest = F.col("all_known") - F.col("known")
         pooled = F.col("all_blocked") / F.greatest("all_known", F.lit(1))
@@ -70,13 +78,9 @@ def template_verdicts(paths: DataFrame, path: str) -> DataFrame:
         error = F.sqrt(pooled * (1 - pooled) * (1 / F.greatest("known", F.lit(1)) + 1 / F.greatest(rest, F.lit(1))))
         alike = (F.col("known") > 0) & (rest > 0) & (apart <= ALIKE * error)
         name = F.when(~F.col("rare") & ~alike, F.col("segment")).when(~F.col("rare") | (~F.col("spoken") & (F.col("known") > 0)), "+")
-        kept = told.select("host", "template", "segment", name.alias("name")).where("name is not null")
+        kept = branches.select("host", "template", "segment", name.alias("name")).where("name is not null")
         nodes = nodes.join(kept, ["host", "template", "segment"], "left")
-        nodes = nodes.withColumn("template", F.concat("template", F.lit("/"), F.coalesce("name", F.lit("*")))).drop("segment", "name")
-        nodes = saved(nodes, f"{path}/{depth}")
-    rejected = ((F.col("blocked") + PRIOR * WEIGHT) / (F.col("known") + WEIGHT) > 0.5) & (F.col("known") >= FAIR * F.col("pages"))
-    purity = nodes.groupBy("host", "template").agg(*sums).select("host", "template", rejected.alias("rejected"))
-    return nodes.join(purity, ["host", "template"]).select("host", "shape", "template", "rejected")
+        nodes = nodes.select("host", "shape", "pages", "known", "blocked", F.concat("template", F.lit("/"), F.coalesce("name", F.lit("*"))).alias("template"))
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
@@ -88,7 +92,7 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> D
     told = pages.select("page_id", host.alias("host"), path.alias("path"))
     rule, verdict = longest_rule(F.col("host"), F.col("path"), rules)
     # numbers differ from page to page and say nothing
-    segments = F.slice(F.filter(F.split(F.regexp_replace("path", "[0-9]+", "0"), "/"), lambda s: s != ""), 1, DEPTH)
+    segments = F.filter(F.split(F.regexp_replace("path", "[0-9]+", "0"), "/"), lambda s: s != "")
     told = saved(told.select("*", rule.alias("rule"), verdict.alias("says"), segments.alias("shape")), f"{work}/pages")
     known = template_verdicts(told.select("host", "shape", F.when(F.col("says") == "block", 1).when(F.col("says") == "allow", 0).alias("label")), work)
     judged = told.join(known, ["host", "shape"], "left")

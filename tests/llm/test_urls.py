@@ -45,3 +45,12 @@ def test_few_labelled_pages_do_not_speak_for_a_long_tail(spark):
     got = judge_pages(spark.createDataFrame(rows, SCHEMA)).collect()
     assert len(got) == len(rows)
     assert all(r.verdict == ("block" if r.rule else "allow") for r in got)
+
+
+def test_deep_paths_are_told_apart(spark):
+    rules = [(f"deep.org/a/b/c/d/e/ads/{c}", "block") for c in "abcdefgh"] + [(f"deep.org/a/b/c/d/e/docs/{c}", "allow") for c in "abcdefgh"]
+    name = lambda i: "".join(chr(97 + i // 26 ** k % 26) for k in range(3))
+    pages = [(kind, c) for kind in ("ads", "docs", "new") for c in "abcdefghijkl" * 8]
+    rows = [(i, f"http://deep.org/a/b/c/d/e/{kind}/{c}{name(i)}", "") for i, (kind, c) in enumerate(pages)]
+    got = judge_pages(spark.createDataFrame(rows, SCHEMA), rules).where("rule is null").collect()
+    assert {(r.path.split("/")[6], r.verdict) for r in got} == {("ads", "block"), ("docs", "allow"), ("new", "allow")}

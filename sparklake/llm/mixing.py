@@ -67,8 +67,8 @@ def _spread(df: DataFrame, first: Column, count: Column, name: str, chunk: int =
 
 
 def draw_blocks(targets: DataFrame, block: int) -> DataFrame:
-    """The mix: one row per slot with its ``shard``, ``place``, ``block`` and
-    the ``words`` taken from the block's start."""
+    """The mix: one row per ``slot`` with its ``shard``, ``place``, ``block``
+    and the ``words`` taken from the block's start."""
     size, take = F.col("source_size"), F.round("target").cast("long")
     plan = targets.where("source_size > 0").select("place", "source_size", F.floor(size / block).alias("full"), take.alias("take"))
     plan = plan.withColumn("blocks", F.ceil(size / block)).withColumn("passes", F.floor(F.col("take") / size))
@@ -85,13 +85,16 @@ def draw_blocks(targets: DataFrame, block: int) -> DataFrame:
     chosen = F.when(index < full, F.pmod(index * stride + F.pmod(F.xxhash64("place"), F.lit(1 << 30)), F.greatest(full, F.lit(1)))).otherwise(full)
     last = F.col("slot") >= F.col("passes") * F.col("blocks")
     words = F.when(last, F.least(F.lit(block), F.col("rest") - index * block)).otherwise(F.lit(block))
-    return slots.select("shard", "place", chosen.alias("block"), words.cast("long").alias("words"))
+    return slots.select("slot", "shard", "place", chosen.alias("block"), words.cast("long").alias("words"))
 
 
 def _overlaps(laid: DataFrame, slots: DataFrame, block: int) -> DataFrame:
     """Documents joined by block index with what the mix takes of the block:
-    ``used`` from its start once more than ``whole`` times all of it."""
-    taken = slots.groupBy("place", "block").agg(F.sum((F.col("words") == block).cast("long")).alias("whole"), F.max(F.when(F.col("words") < block, F.col("words"))).alias("used"))
+    ``used`` from its start once more than ``whole`` times all of it, each
+    time for the next of ``shards``."""
+    taken = slots.groupBy("place", "block").agg(
+        F.sum((F.col("words") == block).cast("long")).alias("whole"), F.max(F.when(F.col("words") < block, F.col("words"))).alias("used"),
+        F.sort_array(F.collect_list(F.struct("slot", "shard")))["shard"].alias("shards"))
     end = F.col("start") + F.col("size")
     cut = laid.where("size > 0").withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((end - 1) / block))))
     cut = cut.withColumn("low", F.greatest("start", F.col("block") * block)).withColumn("high", F.least(end, (F.col("block") + 1) * block))
@@ -118,13 +121,18 @@ def mixture_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.join(targets, "place").select("doc_id", "size", "source_size", "target", "taken")
 
 
-def mix_documents(docs: DataFrame, block: int) -> DataFrame:
+def mix_documents(docs: DataFrame, block: int, shard: str | None = None) -> DataFrame:
     """The mix as documents with all their columns: a document appears once
     for each time the mix takes words of it, with those words.  Taken whole,
     its text is unchanged; otherwise the words are joined by one space.
-    Documents without words are in no block and stay out of the mix."""
+    Documents without words are in no block and stay out of the mix.
+
+    ``shard`` names a further column with the output shard, to partition the
+    written mix by: every shard holds the sources in about their target
+    proportions.  A document stays in one piece, in the shard that drew one of
+    its words, picked at random so that no shard is favoured."""
     laid, targets = _sized(docs, folder(docs.sparkSession, "mixing"))
-    ranges = F.struct((F.col("low") - F.col("start")).alias("low"), (F.col("high") - F.col("low")).alias("all"), "whole", "part")
+    ranges = F.struct((F.col("low") - F.col("start")).alias("low"), (F.col("high") - F.col("low")).alias("all"), "whole", "part", *(["shards"] if shard else []))
     used = _overlaps(laid, draw_blocks(targets, block), block).where("whole > 0 or part > 0")
     used = used.groupBy(F.col("doc_id").alias("_doc"), F.col("twin").alias("_twin"), F.col("nth").alias("_nth"), F.col("size").alias("_size")).agg(F.sort_array(F.collect_list(ranges)).alias("_ranges"))
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("doc_id").alias("_d"), twin_key().alias("_t"), F.col("source").alias("_s"))
@@ -140,4 +148,14 @@ def mix_documents(docs: DataFrame, block: int) -> DataFrame:
     cut = F.array_join(F.flatten(F.transform("_ranges", lambda r: F.slice(F.col("_words"), r["low"].cast("int") + 1, length(r)))), " ")
     told = told.withColumn("_words", F.when(F.col("_taken") < F.col("_size"), words))
     text = F.when(F.col("_taken") < F.col("_size"), cut).otherwise(F.col("row.text"))
-    return told.select([text.alias("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
+    columns = [text.alias("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns]
+    if shard:
+        told = told.withColumn("_pick", F.pmod(F.xxhash64("_d", "_t", "_n", "_copy"), F.col("_taken")))
+        none = F.struct(F.lit(0).cast("long").alias("n"), F.lit(None).cast("long").alias("shard"))
+
+        def reach(at: Column, r: Column) -> Column:
+            here = (length(r) > 0) & (at["n"] <= F.col("_pick"))
+            return F.struct((at["n"] + length(r)).alias("n"), F.when(here, F.get(r["shards"], F.col("_copy") - 1)).otherwise(at["shard"]).alias("shard"))
+
+        columns.append(F.aggregate("_ranges", none, reach)["shard"].alias(shard))
+    return told.select(columns)

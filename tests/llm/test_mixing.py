@@ -58,3 +58,18 @@ def test_mixed_documents_hold_the_words_taken(spark):
     _, target = expected(rows)
     assert all(abs(taken[s] - target[s]) <= 1 for s in target)
     assert mix_documents(spark.createDataFrame([], SCHEMA), 100).count() == 0
+
+
+def test_every_shard_holds_the_target_proportions(spark):
+    rng = random.Random(3)
+    rows = [(i, " ".join(["w"] * rng.randrange(1, 30)), rng.choice("aaabc"), 5) for i in range(6000)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    mixed = mix_documents(docs, 4, shard="shard").collect()
+    assert sorted((r.doc_id, r.text) for r in mixed) == sorted((r.doc_id, r.text) for r in mix_documents(docs, 4).collect())
+    _, target = expected(rows)
+    shards = defaultdict(Counter)
+    for r in mixed:
+        shards[r.shard][r.source] += len(r.text.split())
+    assert len(shards) == -(-sum(-(-t // 4) for t in target.values()) // 4096) > 5
+    for words in shards.values():
+        assert all(abs(words[s] / sum(words.values()) - t / sum(target.values())) < 0.05 for s, t in target.items())

@@ -37,14 +37,33 @@ def doc_key(column: str = "doc_id") -> Column:
     return F.coalesce(F.col(column).cast("long"), F.lit(NO_ID))
 
 
-def twin_key(text: str = "text") -> Column:
+def twin_key(text: str = "text", bits: int = TWIN_BITS) -> Column:
     """Tells apart texts that share an id."""
-    return F.shiftrightunsigned(F.xxhash64(F.coalesce(F.col(text), F.lit(""))), 64 - TWIN_BITS)
+    return F.shiftrightunsigned(F.xxhash64(F.coalesce(F.col(text), F.lit(""))), 64 - bits)
 
 
-def keyed(docs: DataFrame, *more: str | Column) -> DataFrame:
+def keyed(docs: DataFrame, *more: str | Column, bits: int = TWIN_BITS) -> DataFrame:
     """``doc``, ``twin`` and ``text`` of every document, and ``more``."""
-    return docs.select(*more, doc_key().alias("doc"), twin_key().alias("twin"), F.coalesce("text", F.lit("")).alias("text"))
+    return docs.select(*more, doc_key().alias("doc"), twin_key(bits=bits).alias("twin"), F.coalesce("text", F.lit("")).alias("text"))
+
+
+def ranked(df: DataFrame, path: str, keys: list[str | Column], ties: tuple[str | Column, ...] = (), keep: tuple[str | Column, ...] = ("*",)) -> DataFrame:
+    """The columns ``keep`` and ``rank``, the row's number (from 0) in the order
+    of ``keys`` and, among equal ones, of ``ties``.
+
+    Tasks sort one range of ``keys`` each and number their own rows; how many
+    rows come before a range is a sum over one number per task, so no task sees
+    a whole table or a whole hot key.
+    """
+    dealt = df.repartitionByRange(*keys).sortWithinPartitions(*keys, *ties)
+    dealt = saved(dealt.select(*keep, F.monotonically_increasing_id().alias("_at")), path)
+    part, row = F.shiftright("_at", 33), F.col("_at").bitwiseAND((1 << 33) - 1)
+    before, total = [], 0
+    for p, n in sorted(dealt.groupBy(part).count().collect()):
+        before.append((p, total))
+        total += n
+    before = F.broadcast(df.sparkSession.createDataFrame(before, "_part long, _before long"))
+    return dealt.join(before, part == F.col("_part")).withColumn("rank", F.col("_before") + row).drop("_at", "_part", "_before")
 
 
 def connected(links: DataFrame, path: str) -> DataFrame:
@@ -53,7 +72,7 @@ def connected(links: DataFrame, path: str) -> DataFrame:
 
     Every round gives a node the smallest label among its neighbours, then the
     label of its label, so long chains halve.  Minima are combined before each
-    shuffle and hubs meet one row per key, so no task holds a hub's links.
+    shuffle; Spark splits the links of a hub where one task would get too many.
     """
     spark = links.sparkSession
     both = saved(links.select("a", "b").union(links.select(F.col("b"), F.col("a"))).where("a <> b").distinct(), f"{path}/both")

@@ -271,13 +271,14 @@ def jaccard_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
     ``percent`` / 100 on ``width``-word shingles.
 
     Returns ``doc`` (the id, the largest long for a null one), ``twin`` (tells
-    apart texts sharing an id), ``n`` (set size) and ``component`` (smallest
-    ``doc`` of the group).  Texts that are null or without words are linked
-    with nothing; an empty table gives an empty result.
+    apart texts sharing an id), ``n`` (set size), ``component`` (smallest
+    ``doc`` of the group) and ``group``, which tells groups apart also where
+    documents share ids.  Texts that are null or without words are linked with
+    nothing and have no ``group``; an empty table gives an empty result.
     """
     spark = docs.sparkSession
     path = folder(spark, "jaccard")
-    texts = keyed(docs)
+    texts = keyed(docs, bits=64)
     counts = shingle_counts(texts, width)
     sets = saved(describe_sets(texts, counts, width, percent), f"{path}/sets")
     # documents with the same set are one node, named by a hash of the set
@@ -300,7 +301,7 @@ def jaccard_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
     groups = connected(saved(links, f"{path}/links"), path)
     named = sets.join(groups, sets.whole == groups.node, "left").select("doc", "twin", "n", F.when(F.col("n") > 0, F.coalesce("component", "whole")).alias("group"))
     first = named.where("group is not null").groupBy("group").agg(F.min("doc").alias("component"))
-    return named.join(first, "group", "left").select("doc", "twin", "n", F.coalesce("component", "doc").alias("component"))
+    return named.join(first, "group", "left").select("doc", "twin", "n", F.coalesce("component", "doc").alias("component"), "group")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -313,10 +314,12 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group, all columns kept: the one with the
     smallest id (of texts sharing that id, the first by a hash of the text; of
-    repeated rows, one).  Documents without words are in no group and stay."""
-    groups = jaccard_groups(docs).withColumn("alone", F.col("n") == 0)
-    first = groups.where("not alone").groupBy("component").agg(F.min(F.struct("doc", "twin")).alias("kept")).select("kept.*")
-    kept = first.union(groups.where("alone").select("doc", "twin").distinct())
-    rows = keyed(docs, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    repeated rows, one).  Documents without words are in no group and stay.
+    Ids need not be unique or present: different texts never replace each other
+    for sharing one."""
+    groups = jaccard_groups(docs)
+    first = groups.where("group is not null").groupBy("group").agg(F.min(F.struct("doc", "twin")).alias("kept")).select("kept.*")
+    kept = first.union(groups.where("group is null").select("doc", "twin").distinct())
+    rows = keyed(docs, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), bits=64)
     told = rows.select("row", "doc", "twin").join(kept, ["doc", "twin"]).dropDuplicates(["doc", "twin"])
     return told.select("row.*")

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from sparklake.llm.jaccard import jaccard_groups
+from sparklake.llm.jaccard import jaccard_groups, without_near_duplicates
 
 SCHEMA = "doc_id long, text string, n long"
 
@@ -60,3 +60,17 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     assert len(got) == len(rows)
     assert sorted(r.component for r in got)[:5] == [1] * 5
     assert jaccard_groups(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_texts_that_share_an_id_survive_unless_similar(spark):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices([f"w{i}" for i in range(500)], k=30)) for _ in range(300)]
+    rows = [(None, t, i) for i, t in enumerate(texts[:200])] + [(5, t, 0) for t in texts[200:]]
+    rows += [(None, texts[0] + " and more", 0), (9, texts[250].upper(), 0), (None, None, 1), (None, "", 2), (7, " \t", 3)]
+    kept = without_near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    found = sorted(r.text or "" for r in kept)
+    # of the pair with another last word the one with the smaller hash stays, as both lack an id
+    near = {texts[0], texts[0] + " and more"}
+    assert len(near & set(found)) == 1
+    assert sorted(set(found) - near) == sorted({*texts[1:], "", " \t"})
+    assert len(found) == 302 and without_near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0

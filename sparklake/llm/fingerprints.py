@@ -23,6 +23,8 @@ from sparklake.llm.common import connected, folder, saved, whole_groups
 BLOCKS = 8  # of 32 bits
 BITS = 32 * BLOCKS
 RADIUS = BLOCKS - 1
+BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
+ROWS = 1024  # texts scanned at once, at most
 TILE = 200_000  # fingerprints of one table entry that a task compares
 
 
@@ -46,15 +48,14 @@ def simhash(column: pa.Array) -> np.ndarray:
     the bits set."""
     hashes, weight, bounds = term_hashes(column)
     out = np.zeros((len(column), BLOCKS), np.int64)
-    full = np.flatnonzero(np.diff(bounds))
-    if not len(full):
-        return out
-    weight = np.minimum(weight, 255).astype(np.uint16)
-    half = np.add.reduceat(weight, bounds[full], dtype=np.int64)
+    text = np.repeat(np.arange(len(column)), np.diff(bounds)) << 8
+    half = np.bincount(text >> 8, weight, minlength=len(column))
     for word in range(BITS // 64):
-        bits = np.unpackbits(ts.mix(hashes + ts.U64(word + 1)).view(np.uint8).reshape(-1, 8), axis=1)
-        votes = np.add.reduceat(bits * weight[:, None], bounds[full], axis=0, dtype=np.int64)
-        out[full, 2 * word: 2 * word + 2] = np.packbits(2 * votes > half[:, None], axis=1).view(">u4")
+        mixed = ts.mix(hashes + ts.U64(word + 1)).view(np.uint8).reshape(-1, 8)
+        for k in range(8):  # how much weight each value of this byte has in a text tells the votes on its bits
+            seen = np.bincount(text + mixed[:, k], weight, minlength=len(column) << 8).reshape(-1, 256)
+            byte = np.packbits(2 * (seen @ BYTE_BITS) > half[:, None], axis=1)[:, 0].astype(np.int64)
+            out[:, 2 * word + k // 4] |= byte << (24 - 8 * (k % 4))
     return out
 
 
@@ -68,7 +69,7 @@ def with_fingerprints(df: DataFrame, texts: dict[str, str], keep: list[str]) ->
             found = []
             for k in range(len(texts)):
                 column = batch.column(len(keep) + k)
-                blocks = [simhash(column.slice(a, b - a)) for a, b in ts.pieces(column, 1 << 19)]
+                blocks = [simhash(column.slice(x, min(ROWS, b - x))) for a, b in ts.pieces(column) for x in range(a, b, ROWS)]
                 flat = np.concatenate(blocks).ravel() if blocks else np.zeros(0, np.int64)
                 found.append(pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1, dtype=np.int32) * BLOCKS), pa.array(flat)))
             yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in range(len(keep))), *found], names=[*keep, *texts.values()])

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklake.llm import textscan as ts
-from sparklake.llm.common import folder, ranked
+from sparklake.llm.common import folder, ranked, saved
 from sparklake.sources.tables import read_table
 
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # all that is no digit, letter or character beyond ASCII, once lower-cased
@@ -105,7 +105,7 @@ def draw_towards(docs: DataFrame, target: DataFrame, length: int = LENGTH, bucke
     name = F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
     h = F.conv(F.substring(F.sha2(name.cast("binary"), 256), 1, 8), 16, 10).cast("long")
     noise = F.floor(-1000 * F.ln(-F.ln((h + 0.5) / 4294967296)))
-    told = told.withColumn("score", F.col("weight") + noise).withColumn("fit", F.col("words") >= least_words)
+    told = saved(told.withColumn("score", F.col("weight") + noise).withColumn("fit", F.col("words") >= least_words), f"{path}/scores")
     order = ranked(told, f"{path}/order", [F.desc("fit"), F.desc("score"), F.asc_nulls_last("doc_id")])
     keep = order.where("fit").count() * percent // 100
     return order.select("doc_id", "n_features", "weight", "score", F.when(F.col("rank") < keep, F.col("rank") + 1).alias("rank"))

@@ -16,11 +16,12 @@ import inspect
 from pyspark.sql import SparkSession
 
 from sparklake.plans import (
-    checksums, copylog, copymodel, epidemiology, lake, listing, manifests, relational, saved, synth, warehouse,
+    checksums, copylog, copymodel, epidemiology, lake, listing, manifests, master, relational, saved, synth, syncing,
+    warehouse,
 )
 from sparklake.sources.csvio import write_csv
 
-MODULES = (checksums, copylog, copymodel, epidemiology, lake, listing, manifests, relational, saved, synth, warehouse)
+MODULES = (checksums, copylog, copymodel, epidemiology, lake, listing, manifests, master, relational, saved, synth, syncing, warehouse)
 # Table loaders share the job signature but only read a table.
 LOADERS = {"load", "load_log", "load_manifests", "lake_listing"}
 

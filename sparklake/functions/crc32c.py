@@ -16,6 +16,7 @@ each shift is four table lookups on the register's bytes.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -124,6 +125,14 @@ def combine(crc1: np.ndarray, crc2: np.ndarray, len2: np.ndarray) -> np.ndarray:
     return shift(crc1, len2) ^ crc2.astype(np.uint32)
 
 
+def crc32c_stream(chunks: Iterable[bytes]) -> int:
+    """CRC-32C of bytes that come in chunks."""
+    total = np.array([0], dtype=np.uint32)
+    for data in chunks:
+        total = combine(total, np.array([crc32c(data)], dtype=np.uint32), np.array([len(data)]))
+    return int(total[0])
+
+
 def to_base64(crc: int) -> str:
     """The store's form: base64 of the four big-endian bytes."""
     return base64.b64encode(int(crc).to_bytes(4, "big")).decode("ascii")

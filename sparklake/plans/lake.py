@@ -494,9 +494,12 @@ class LakeCrawler:
     or an earlier crawl that stopped while publishing, rewrites the table.
     The registry commit comes last and is keyed by ``crawl_id``, so rerunning
     a crawl after a stop registers nothing twice, and partitions found by
-    earlier crawls are kept.
+    earlier crawls are kept, unless a ``complete`` listing shows that all their
+    files are gone.
 
-    The registry keeps header names as written; the registered table has them
+    Tables whose names differ only in letter case or in characters that a
+    catalog does not take are registered under numbered names; see
+    :meth:`catalog_names`.  The registry keeps header names as written; the registered table has them
     in the form of :func:`catalog_columns`.  A table whose files have no
     header yet is listed but not registered, since Parquet needs a column.
     """
@@ -507,19 +510,45 @@ class LakeCrawler:
         self.database = catalog_name(database)
         self.root = root
         self.registry = VersionedTable(spark, f"{self.state_root}/registry", REGISTRY_SCHEMA)
+        self._named = VersionedTable(spark, f"{self.state_root}/names", "table_name string, name string")
+        self._names: dict[str, str] | None = None
 
     def registered(self) -> DataFrame:
         current = self.registry.read()
         return current if current is not None else self.spark.createDataFrame([], REGISTRY_SCHEMA)
 
+    def catalog_names(self) -> dict[str, str]:
+        """The name in the catalog of every table found so far.  A table keeps
+        its name in later crawls."""
+        if self._names is None:
+            named = self._named.read()
+            self._names = {r.table_name: r.name for r in named.collect()} if named is not None else {}
+        return self._names
+
+    def _name_tables(self, tables: Sequence[str]) -> None:
+        names = dict(self.catalog_names())
+        new = [t for t in sorted(tables) if t not in names]
+        for table in new:
+            base = name = catalog_name(table)
+            taken, n = {x.lower() for x in names.values()}, 1
+            while name.lower() in taken:
+                n += 1
+                name = f"{base}_{n}"
+            names[table] = name
+        if new:
+            self._named.append(uuid.uuid4().hex, self.spark.createDataFrame([(t, names[t]) for t in new], self._named.schema))
+            self._names = names
+
     def table_path(self, table: str) -> str:
-        return f"{self.state_root}/tables/{catalog_name(table)}"
+        return f"{self.state_root}/tables/{self.catalog_names().get(table, catalog_name(table))}"
 
     def full_name(self, table: str) -> str:
-        return f"{quoted(self.database)}.{quoted(catalog_name(table))}"
+        return f"{quoted(self.database)}.{quoted(self.catalog_names().get(table, catalog_name(table)))}"
 
-    def crawl(self, files: DataFrame, crawl_id: str) -> DataFrame:
-        """Crawl ``files``; a crawl id already committed is a no-op."""
+    def crawl(self, files: DataFrame, crawl_id: str, complete: bool = False) -> DataFrame:
+        """Crawl ``files``; a crawl id already committed is a no-op.  A
+        ``complete`` listing names every file of the lake, so the records of
+        files that it lacks go, and partitions and tables without files too."""
         if crawl_id in self.registry.applied():
             return self.summary()
         # Left behind by a crawl that stopped before its commit.
@@ -529,7 +558,7 @@ class LakeCrawler:
 
         known = self.registered()
         data = classify(files, self.root).where(F.col("is_data"))
-        fresh = data.drop("content").join(known.select("path", "modified_at"), ["path", "modified_at"], "left_anti").join(
+        fresh = data.drop("content").join(known.select("path", "modified_at", "size"), ["path", "modified_at", "size"], "left_anti").join(
             known.select("path", F.lit(True).alias("changed")), "path", "left")
         fresh = self._stored(fresh, f"{attempt}/files")
         contents = data.select("path", "modified_at", "content", *FILE_CARRY)
@@ -547,27 +576,35 @@ class LakeCrawler:
             F.coalesce("header", F.array().cast("array<string>")).alias("header"),
             F.coalesce("column_stats", F.array().cast(COLUMN_STATS_TYPE)).alias("column_stats"),
         ).select(*known.columns)
-        merged = self._stored(latest_by_key(known.unionByName(rows), ["path"], ["modified_at"]), f"{attempt}/registry")
+        kept = known.join(fresh.select("path"), "path", "left_anti").select(known.columns)
+        touched = fresh.select("table_name", "partition", F.coalesce("changed", F.lit(False)).alias("changed"))
+        if complete:
+            gone = self._stored(known.join(data.select("path"), "path", "left_anti").select("path", "table_name", "partition"), f"{attempt}/gone")
+            kept = kept.join(gone.select("path"), "path", "left_anti").select(known.columns)
+            touched = touched.union(gone.select("table_name", "partition", F.lit(True)))
+        merged = self._stored(kept.unionByName(latest_by_key(rows, ["path"], ["modified_at"])), f"{attempt}/registry")
 
         # Schemas and one line per table: small, whatever the lake's size.
-        touched = fresh.groupBy("table_name", "partition").agg(F.coalesce(F.bool_or("changed"), F.lit(False)).alias("changed"))
+        touched = self._stored(touched.groupBy("table_name", "partition").agg(F.bool_or("changed").alias("changed")), f"{attempt}/touched")
         held = merged.groupBy("table_name", "partition").agg(F.sum("data_rows").alias("held"))
-        changes = touched.join(held, ["table_name", "partition"]).groupBy("table_name").agg(
-            F.bool_or("changed").alias("changed"), F.bool_or(F.col("changed") & (F.col("held") == 0)).alias("emptied"))
+        changes = touched.join(held, ["table_name", "partition"], "left").groupBy("table_name").agg(
+            F.bool_or("changed").alias("changed"), F.bool_or(F.col("changed") & (F.coalesce("held", F.lit(0)) == 0)).alias("emptied"))
         in_tables = merged.join(touched.select("table_name").distinct(), "table_name", "left_semi")
         types = {(r.table_name, r.column_name): r.data_type for r in types_from_stats(in_tables).collect()}
         orders = {r.table_name: r for r in column_order(in_tables).collect()}
-        for change in changes.orderBy("table_name").collect():
+        changes = changes.orderBy("table_name").collect()
+        self._name_tables([c.table_name for c in changes])
+        for change in changes:
             table = change.table_name
-            if table not in orders:
-                continue
-            keys = list(orders[table].partition_keys)
-            names = [n for n in orders[table].columns if n not in keys] + keys
+            keys = list(orders[table].partition_keys) if table in orders else []
+            names = [n for n in orders[table].columns if n not in keys] + keys if table in orders else []
             schema = [(n, types.get((table, n), "string")) for n in names]
             if len(names) > len(keys):
                 in_table = F.col("table_name") == table
                 self._publish_table(table, schema, keys, records.where(in_table), data.where(in_table), fresh.where(in_table),
-                                    whole=stopped or change.emptied, changed=change.changed)
+                                    touched.where(in_table), whole=stopped or change.emptied, changed=change.changed)
+            elif change.changed:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(table)}")
         self.registry.replace(crawl_id, merged)
         remove_folder(self.spark, attempt)
         return self.summary()
@@ -577,18 +614,18 @@ class LakeCrawler:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def _publish_table(self, table: str, schema: list[tuple[str, str]], keys: list[str], records: DataFrame,
-                       files: DataFrame, fresh: DataFrame, whole: bool, changed: bool) -> None:
+                       files: DataFrame, fresh: DataFrame, touched: DataFrame, whole: bool, changed: bool) -> None:
         """Add the records of fresh files to the table and register it.  The
         table's other files are parsed again only where their rows must be
         written anew: all for a ``whole`` rewrite or another schema, those of
-        the fresh files' partitions when a file ``changed``."""
+        the ``touched`` partitions when a file ``changed`` or went."""
         columns = list(zip(catalog_columns([n for n, _ in schema]), [t for _, t in schema]))
         parted = [c for c, _ in columns[len(columns) - len(keys):]]
         whole = whole or self._registered_schema(table) != columns
         if whole or changed:
             rest = files.join(fresh.select("path", "modified_at"), ["path", "modified_at"], "left_anti")
             if not whole:
-                rest = rest.join(fresh.select("partition").distinct(), "partition", "left_semi")
+                rest = rest.join(touched.select("partition"), "partition", "left_semi")
             records = records.unionByName(file_records(
                 rest.select("path", "modified_at", "content", *FILE_CARRY), carry=("modified_at",) + FILE_CARRY))
         rows = records.where(~F.col("is_header")).select(
@@ -641,6 +678,12 @@ class LakeCrawler:
     def partitions(self) -> DataFrame:
         return partitions_of(self.registered())
 
+    def contents(self) -> DataFrame:
+        """Files and records per table and partition (empty for files that lie
+        in none)."""
+        return self.registered().groupBy("table_name", "partition").agg(
+            F.count(F.lit(1)).alias("file_count"), F.sum("data_rows").cast("bigint").alias("data_rows"))
+
 
 def lake_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:
     crawler = LakeCrawler(spark, workspace(spark, "lake_crawl"), CATALOG_DATABASE)

@@ -99,11 +99,13 @@ def resolve(manifests: DataFrame, run_ts: dt.datetime = RUN_TS, keep: tuple[str,
         )
 
     def whole_number(key: str, default: int):
-        """The first stated number; one beyond 64 bits counts as the largest."""
+        """The first stated number; one beyond 64 bits counts as the largest
+        or smallest."""
         def stated(v: str):
             return F.coalesce(
                 F.try_variant_get(v, f"$.{key}", "bigint"),
-                F.when(F.try_variant_get(v, f"$.{key}", "double") >= 2.0 ** 63, F.lit((1 << 63) - 1)),
+                F.when(F.try_variant_get(v, f"$.{key}", "double") >= 2.0 ** 63, F.lit((1 << 63) - 1))
+                .when(F.try_variant_get(v, f"$.{key}", "double") <= -2.0 ** 63, F.lit(-(1 << 63))),
             )
         return F.coalesce(stated("item"), stated("defaults"), F.lit(default).cast("bigint"))
 
@@ -182,21 +184,31 @@ def stat_copy_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 PART_BLOCK = 65536
 
 
+MAX_PARTS = (1 << 31) - 1  # part numbers are 32-bit
+
+
+def part_count(size: str, chunk: str):
+    """Parts of a non-empty object; sizes near the largest long don't overflow."""
+    return F.expr(f"({size} - 1) div {chunk} + 1")
+
+
 def plan_parts(stats: DataFrame, min_multipart: int = MIN_MULTIPART, size_col: str = "size") -> DataFrame:
     """Byte ranges per request whose source exists.
 
     Whole copy (one range) when the object is smaller than ``min_multipart``
     or not larger than its chunk size; otherwise ``ceil(size / chunk)``
-    ranges, or one ``error`` row when the chunk size is not positive.  A huge
+    ranges, or one ``error`` row when the chunk size is not positive or gives
+    more than ``MAX_PARTS`` ranges.  A huge
     object with a tiny chunk expands to millions of ranges, so ranges are
     generated in blocks: blocks are spread over tasks first, then each block
     expands locally.
     """
     s, c = F.col(size_col), F.col("chunk_size")
     base = stats.where(F.col("exists"))
-    path = F.when((s < min_multipart) | (s <= c), "whole").when(c <= 0, "error").otherwise("chunked")
+    path = F.when((s < min_multipart) | (s <= c), "whole").when(c <= 0, "error").when(
+        part_count(size_col, "chunk_size") > MAX_PARTS, "error").otherwise("chunked")
     planned = base.select("manifest_id", "seq", s.alias("_s"), c.alias("_c"), path.alias("path"))
-    parts = F.when(F.col("path") == "chunked", F.expr("(_s + _c - 1) div _c")).otherwise(F.lit(1))
+    parts = F.when(F.col("path") == "chunked", part_count("_s", "_c")).otherwise(F.lit(1))
     blocks = planned.withColumn("_n", parts).withColumn(
         "_block", F.explode(F.sequence(F.lit(0), F.expr(f"(_n - 1) div {PART_BLOCK}")))
     )

@@ -59,6 +59,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as Spark's file listings write it, with its scheme."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hpath).toString()
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder of intermediate data that the calling job wrote in
     this run."""

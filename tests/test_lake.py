@@ -317,3 +317,39 @@ def test_holdings_match_brute_force(spark, request, which):
     assert set(got) == set(exp)
     for customer, values in exp.items():
         assert got[customer] == pytest.approx(values)
+
+
+def test_similar_table_names_stay_apart(spark, scratch):
+    crawler = lake.LakeCrawler(spark, f"{scratch}/crawl", "similar-db")
+    files = [("a_b/x.csv", 1, "v\n1\n"), ("Cust/x.csv", 1, "v\n2\n"), ("cust/x.csv", 1, "v\n3\n")]
+    crawler.crawl(made_up_files(spark, files), "c1")
+    names = dict(crawler.catalog_names())
+    files += [("a-b/x.csv", 2, "v\n4\n"), ("cust/y.csv", 2, "v\n5\n")]
+    crawler.crawl(made_up_files(spark, files), "c2")
+    again = lake.LakeCrawler(spark, f"{scratch}/crawl", "similar-db")
+    assert names.items() <= again.catalog_names().items() and len({n.lower() for n in again.catalog_names().values()}) == 4
+    held = {t: sorted(r.v for r in spark.table(again.full_name(t)).collect()) for t in ("a_b", "a-b", "Cust", "cust")}
+    assert held == {"a_b": [1], "a-b": [4], "Cust": [2], "cust": [3, 5]}
+    assert names["a_b"] == "a_b"
+
+
+def test_complete_listing_removes_what_is_gone(spark, scratch):
+    crawler = lake.LakeCrawler(spark, f"{scratch}/crawl", "gone-db")
+    files = {"days/d=1/a.csv": "v\n1\n", "days/d=1/b.csv": "v\n2\n", "days/d=2/a.csv": "v\n3\n", "flat/a.csv": "v\n4\n", "flat/b.csv": "v,w\n5,6\n", "old/a.csv": "v\n7\n"}
+    listed = lambda day=1: made_up_files(spark, [(p, day, t) for p, t in files.items()])
+    rows = lambda table: sorted(tuple(r) for r in spark.table(f"gone_db.{table}").collect())
+    crawler.crawl(listed(), "c1", complete=True)
+    untouched = set(spark.table("gone_db.days").where("d = 2").inputFiles())
+    del files["days/d=1/a.csv"], files["flat/b.csv"], files["old/a.csv"]
+    crawler.crawl(listed(), "c2", complete=True)
+    assert rows("days") == [(2, 1), (3, 2)] and rows("flat") == [(4,)]
+    assert set(spark.table("gone_db.days").where("d = 2").inputFiles()) == untouched
+    assert not spark.catalog.tableExists("gone_db.old")
+    del files["days/d=2/a.csv"]
+    crawler.crawl(listed(), "c3")  # not complete: what is missing stays
+    assert rows("days") == [(2, 1), (3, 2)]
+    crawler.crawl(listed(), "c4", complete=True)
+    assert rows("days") == [(2, 1)] and [r.partition for r in crawler.partitions().collect()] == ["d=1"]
+    files["old/a.csv"] = "v\n8\n"
+    crawler.crawl(listed(2), "c5", complete=True)
+    assert rows("old") == [(8,)]

@@ -139,39 +139,51 @@ class PrefixForest:
         weights = 1 << np.arange(self.planes.shape[2])[::-1]
         return np.stack([((x - self.center) @ p > 0) @ weights for p in self.planes])
 
-    def candidates(self, q: np.ndarray, least: int):
-        """Indexes of at least ``least`` vectors for every query: from the
-        longest prefix that a tree shares with it, all trees go up one bit at
-        a time until enough vectors match."""
+    def candidates(self, q: np.ndarray, least: int, k: int, own: np.ndarray):
+        """Indexes of vectors for every query: from the longest prefix that a
+        tree shares with it, all trees go up one bit at a time until ``least``
+        matches are found, and ``k`` different vectors (or all) besides the
+        query's ``own``, which is -1 if it is not in the forest."""
         q = np.concatenate([q / np.maximum(np.linalg.norm(q, axis=1), 1e-300)[:, None], np.zeros((len(q), 1))], axis=1)
         strings = self.hash(q)
         low, high = np.zeros((2, len(self.strings), len(q)), np.int64)
         high[:] = self.size
-        open_ = np.ones(len(q), bool)
+        open_, level = np.ones(len(q), bool), np.zeros(len(q), np.int64)
         for shared in range(self.bits, -1, -1):
             rest = self.bits - shared
-            first = (strings[:, open_] >> rest) << rest
+            first, level[open_] = (strings[:, open_] >> rest) << rest, rest
             for t, (row, f) in enumerate(zip(self.strings, first)):
                 low[t, open_], high[t, open_] = np.searchsorted(row, f), np.searchsorted(row, f + (1 << rest))
             open_ &= (high - low).sum(axis=0) < least
             if not open_.any():
                 break
         for i in range(len(q)):
-            seen = np.zeros(self.size, bool)
-            for t, order in enumerate(self.order):
-                seen[order[low[t, i]: high[t, i]]] = True
+            wanted = min(k, self.size - (own[i] >= 0))
+            while True:
+                seen = np.zeros(self.size, bool)
+                for t, order in enumerate(self.order):
+                    seen[order[low[t, i]: high[t, i]]] = True
+                if own[i] >= 0:
+                    seen[own[i]] = False
+                if np.count_nonzero(seen) >= wanted:
+                    break
+                level[i] += 1  # many trees found the same few
+                for t, row in enumerate(self.strings):
+                    f = (strings[t, i] >> level[i]) << level[i]
+                    low[t, i], high[t, i] = np.searchsorted(row, f), np.searchsorted(row, f + (1 << level[i]))
             yield np.flatnonzero(seen)
 
 
 def forest_top(vectors: DataFrame, asks: Column, k: int, trees: int = TREES, bits: int = BITS, share: float = CANDIDATES) -> DataFrame:
     """Approximate search by inner product: every vector is in the forest of
-    its shard; queries score only the candidates that the forest gives."""
+    its shard; queries score only the candidates that the forest gives.  A query
+    gets ``k`` vectors, or all others if they are fewer, also among copies."""
 
     def best(ids, x, asked, q):
         forest = PrefixForest(x, trees, bits)
         least = trees * max(k, int(share * len(x)))
-        for i, near in enumerate(forest.candidates(q, least)):
-            near = near[ids[near] != asked[i]]
+        at = np.minimum(np.searchsorted(ids, asked), len(ids) - 1)
+        for i, near in enumerate(forest.candidates(q, least, k, np.where(ids[at] == asked, at, -1))):
             if len(near):
                 scores = np.einsum("ij,j->i", x[near], q[i])[None]
                 _, j, s = select_best(scores, ids[near], np.zeros((1, len(near)), bool), k)

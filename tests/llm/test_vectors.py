@@ -51,6 +51,18 @@ def test_exact_search(spark, monkeypatch):
     assert vs.exact_top(spark.createDataFrame([], SCHEMA), F.col("vec_id") % 50 == 0, 5).count() == 0
 
 
+def test_forest_gives_full_lists_among_copies(spark):
+    rng = random.Random(9)
+    data = []
+    for copies in range(2, 41):  # far apart from each other
+        vector = [F32(rng.gauss(0, 40)) for _ in range(16)]
+        data += [(len(data) + i, vector, 1) for i in range(copies)]
+    few = [(9000 + i, [1.0, F32(i / 7)], 1) for i in range(12)]  # fewer than 20 others of this length
+    got = collected(vs.forest_top(spark.createDataFrame(data + few, SCHEMA), F.lit(True), 20))
+    assert {len(got[i]) for i, _, _ in data} == {20} and {len(got[i]) for i, _, _ in few} == {11}
+    assert all(q not in {i for _, i, _ in hits} and len({i for _, i, _ in hits}) == len(hits) for q, hits in got.items())
+
+
 def test_forest_search(spark):
     data = rows(3000, 2)
     odd = [(5000, [0.0] * 16, 1), (5020, None, 1), (None, None, 1)]

@@ -28,7 +28,7 @@ MOST = 2  # times a source may be used
 BLOCK = 64
 SHARD = 4096  # slots of an output shard, about
 LOT = 10_000
-STRIDES = (1_000_003, 998_244_353)  # primes that walk through a source's blocks
+STEPS = 16  # of a permutation that leaves its range, until it is back
 
 
 def source_targets(sized: DataFrame) -> DataFrame:
@@ -66,6 +66,24 @@ def _spread(df: DataFrame, first: Column, count: Column, name: str, chunk: int =
     return steps.withColumn(name, first + F.col(name)).drop("_from")
 
 
+def permuted(index: Column, size: Column, *key: Column | str) -> Column:
+    """``index`` under a pseudorandom permutation of 0 to ``size`` - 1 that
+    ``key`` chooses: a Feistel network on a grid of about ``size`` cells.  The
+    few cells beyond ``size`` are left by going on; up to 256 that takes at most
+    ``STEPS`` steps, and beyond more are practically impossible."""
+    width = F.greatest(F.ceil(F.sqrt(size)), F.lit(1))
+    height = F.greatest(F.ceil(size / width), F.lit(1))
+
+    def turn(x: Column) -> Column:
+        left, right = x % width, F.floor(x / width)
+        for k in (0, 2):
+            left = (left + F.pmod(F.xxhash64(right, F.lit(k), *key), width)) % width
+            right = (right + F.pmod(F.xxhash64(left, F.lit(k + 1), *key), height)) % height
+        return left + width * right
+
+    return F.aggregate(F.array_repeat(F.lit(0), STEPS), turn(index), lambda x, _: F.when(x < size, x).otherwise(turn(x)))
+
+
 def draw_blocks(targets: DataFrame, block: int) -> DataFrame:
     """The mix: one row per ``slot`` with its ``shard``, ``place``, ``block``
     and the ``words`` taken from the block's start."""
@@ -81,8 +99,7 @@ def draw_blocks(targets: DataFrame, block: int) -> DataFrame:
     counts = counts.withColumn("first", F.sum("count").over(W.partitionBy("place").orderBy("shard")) - F.col("count"))
     slots = _spread(counts, F.col("first"), F.col("count"), "slot").join(plan.drop("slots", "shards"), "place")
     index, full = F.col("slot") % F.col("blocks"), F.col("full")
-    stride = F.when(full % STRIDES[0] != 0, F.lit(STRIDES[0])).otherwise(F.lit(STRIDES[1]))
-    chosen = F.when(index < full, F.pmod(index * stride + F.pmod(F.xxhash64("place"), F.lit(1 << 30)), F.greatest(full, F.lit(1)))).otherwise(full)
+    chosen = F.when(index < full, permuted(index, full, "place")).otherwise(full)
     last = F.col("slot") >= F.col("passes") * F.col("blocks")
     words = F.when(last, F.least(F.lit(block), F.col("rest") - index * block)).otherwise(F.lit(block))
     return slots.select("slot", "shard", "place", chosen.alias("block"), words.cast("long").alias("words"))

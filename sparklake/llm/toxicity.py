@@ -29,18 +29,22 @@ STEM = 4  # bytes of a word that count as its stem
 PRIOR = 500.0  # weight of the prior, in words
 DRIFT = 0.3  # taken from every word, so that neutral text scores below zero
 REJECT = 0.3
+SIGNIFICANCE = 0.01  # share of clean texts in which chance alone gives a passage
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """Word scores by hash, the extreme-value law of clean text (decay and
-    log of the rate per word) and the logistic curve."""
+    log of the rate per word) and the logistic curve.  ``level`` takes the
+    rate's place for single passages: fitted so that only ``SIGNIFICANCE`` of
+    clean texts have one."""
 
     scores: np.ndarray
     decay: float
     rate: float
     slope: float
     offset: float
+    level: float = -4.0
 
 
 def word_slots(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -127,6 +131,16 @@ def evidence(model: ToxicityModel, slots: np.ndarray, of: np.ndarray) -> np.ndar
     return out
 
 
+def peaks(model: ToxicityModel, slots: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """Per text, its best passage's decay * score less the log of the text's
+    length, which is what :func:`toxic_passages` compares with the level."""
+    score, out = text_scores(model.scores, slots), np.full(len(of) - 1, -np.inf)
+    for t in np.unique(np.searchsorted(of, np.flatnonzero(score > 0), side="right") - 1).tolist():
+        best = max(s for _, _, s in maximal_segments(score[of[t]: of[t + 1]]))
+        out[t] = model.decay * best - np.log(of[t + 1] - of[t])
+    return out
+
+
 def probability(model: ToxicityModel, strength: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(model.offset + model.slope * np.log1p(strength), -30, 30)))
 
@@ -182,11 +196,14 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityMod
         for batch in batches:
             for a, b in ts.pieces(batch.column("text")):
                 slots, of, _, _ = word_slots(batch.column("text").slice(a, b - a))
-                yield pa.RecordBatch.from_pydict({"toxic": batch.column("toxic").slice(a, b - a), "strength": evidence(model, slots, of)})
+                yield pa.RecordBatch.from_pydict({"toxic": batch.column("toxic").slice(a, b - a), "strength": evidence(model, slots, of), "peak": peaks(model, slots, of)})
 
-    seen = texts.where("curve").select("text", "toxic").mapInArrow(measure, "toxic int, strength double").toArrow()
-    slope, offset = fit_curve(np.log1p(seen["strength"].to_numpy()), (seen["toxic"].to_numpy() > 0).astype(float))
-    return ToxicityModel(scores, model.decay, model.rate, slope, offset)
+    seen = texts.where("curve").select("text", "toxic").mapInArrow(measure, "toxic int, strength double, peak double").toArrow()
+    toxic = seen["toxic"].to_numpy() > 0
+    slope, offset = fit_curve(np.log1p(seen["strength"].to_numpy()), toxic.astype(float))
+    chance = np.sort(seen["peak"].to_numpy()[~toxic])
+    level = chance[min(len(chance) - 1, int(np.ceil((1 - SIGNIFICANCE) * len(chance))))] if len(chance) else -np.inf
+    return ToxicityModel(scores, model.decay, model.rate, slope, offset, float(max(level, model.rate)))
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel, *keep: str) -> DataFrame:
@@ -220,7 +237,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def toxic_passages(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Every significant toxic passage: ``doc_id``, ``passage`` and the log of
-    how far its score exceeds chance.  Words count each time they are used, so
+    how far its score exceeds the level fitted on clean texts.  Words count each time they are used, so
     a passage is found also if an earlier one has the same words."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -234,7 +251,7 @@ def toxic_passages(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 for t, doc in enumerate(part.column("doc_id").to_pylist()):
                     low, high = of[t], of[t + 1]
                     for x, y, s in maximal_segments(score[low:high]):
-                        over = m.decay * s - m.rate - np.log(high - low)
+                        over = m.decay * s - m.level - np.log(high - low)
                         if over > 0:
                             rows.append((doc, data[start[low + x]: end[low + y - 1]].tobytes().decode("utf-8", "replace"), float(over)))
                 yield pa.RecordBatch.from_pydict({"doc_id": pa.array([r[0] for r in rows], pa.int64()), "passage": pa.array([r[1] for r in rows], pa.string()), "strength": pa.array([r[2] for r in rows], pa.float64())})

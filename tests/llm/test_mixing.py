@@ -3,7 +3,9 @@
 import random
 from collections import Counter, defaultdict
 
-from sparklake.llm.mixing import mix_documents, mixture_shares
+from pyspark.sql import functions as F
+
+from sparklake.llm.mixing import mix_documents, mixture_shares, permuted
 
 SCHEMA = "doc_id long, text string, source string, size long"
 
@@ -60,6 +62,18 @@ def test_mixed_documents_hold_the_words_taken(spark):
     assert mix_documents(spark.createDataFrame([], SCHEMA), 100).count() == 0
 
 
+def test_permutations_are_whole_and_differ_by_key(spark):
+    seen = set()
+    for size in (1, 2, 3, 7, 64, 65, 101, 256, 257, 5003):
+        rows = spark.range(size).select(*[permuted(F.col("id"), F.lit(size), F.lit(k)).alias(f"k{k}") for k in (1, 2)]).collect()
+        for order in zip(*rows):
+            assert sorted(order) == list(range(size))
+            if size > 60:
+                steps = Counter((b - a) % size for a, b in zip(order, order[1:]))
+                assert order not in seen and steps.most_common(1)[0][1] < 0.2 * size
+                seen.add(order)
+
+
 def test_every_shard_holds_the_target_proportions(spark):
     rng = random.Random(3)
     rows = [(i, " ".join(["w"] * rng.randrange(1, 30)), rng.choice("aaabc"), 5) for i in range(6000)]

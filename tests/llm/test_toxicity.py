@@ -1,6 +1,7 @@
 """Segments against their definition, and accuracy on unseen texts made up here."""
 
 import random
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,38 @@ def test_unseen_texts_are_told_apart(spark):
     assert tx.without_toxic(spark.createDataFrame([], SCHEMA), spark.createDataFrame([], "doc_id long, toxic int")).count() == 0
 
 
+def made_up_tables(spark, path, flip):
+    rng = random.Random(11)
+    rows, labels = [], []
+    for i in range(1500):
+        toxic = int(rng.random() < 0.2)
+        words = rng.choices([f"word{k}" for k in range(300)], k=60)
+        words[30:30 + 4 * toxic] = ["scumbag", "vermin", "filth", "scumbag"][:4 * toxic]  # made up for the test
+        rows.append((i, " ".join(words), 0.5))
+        labels.append((i, 1 - toxic if flip and crc32(str(i).encode()) % 4 == 2 else toxic))
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{path}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{path}/labels.parquet")
+    return labels
+
+
+def test_held_out_labels_are_never_used(spark, tmp_path):
+    labels = made_up_tables(spark, tmp_path / "a", False)
+    made_up_tables(spark, tmp_path / "b", True)
+    a, b = (sorted(tx.document_toxicity(spark, str(tmp_path / t)).collect()) for t in "ab")
+    assert a == b and [r.held_out for r in a] == [crc32(str(i).encode()) % 4 == 2 for i, _ in labels]
+    assert sum(r.predicted != t for r, (_, t) in zip(a, labels) if r.held_out) <= 4
+
+
+def test_few_clean_texts_have_a_passage(spark, tmp_path):
+    labels = dict(made_up_tables(spark, tmp_path, False))
+    docs, known = (spark.read.parquet(f"{tmp_path}/{t}.parquet") for t in ("documents", "labels"))
+    model = tx.fit(docs, known.where(~tx.held_out()))
+    found = {r.doc_id for r in tx.toxic_passages(docs.where(tx.held_out()), model).collect()}
+    unseen = {r.doc_id for r in docs.where(tx.held_out()).collect()}
+    clean = {i for i in unseen if not labels[i]}
+    assert len(found & clean) <= 0.04 * len(clean) and len(found - clean) >= 0.95 * len(unseen - clean)
+
+
 def test_passages_with_the_same_words_are_all_found(spark):
     insult, calm = "scumbag vermin filth", " ".join(f"word{i}" for i in range(100))  # made up for the test
     slots = tx.word_slots(pa.array([insult]))[0]

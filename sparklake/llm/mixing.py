@@ -62,7 +62,8 @@ def _laid_out(sized: DataFrame) -> DataFrame:
 def _spread(df: DataFrame, first: Column, count: Column, name: str, chunk: int = SHARD) -> DataFrame:
     """One row per number from ``first`` on, made in many tasks."""
     steps = df.where(count > 0).withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), count - 1, F.lit(chunk).cast("long"))))
-    steps = steps.repartition("place", "_from").withColumn(name, F.explode(F.sequence("_from", F.least(F.col("_from") + chunk, count) - 1)))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # stated, as the few rows here would be merged into one task
+    steps = steps.repartition(tasks, "place", "_from").withColumn(name, F.explode(F.sequence("_from", F.least(F.col("_from") + chunk, count) - 1)))
     return steps.withColumn(name, first + F.col(name)).drop("_from")
 
 
@@ -81,7 +82,9 @@ def permuted(index: Column, size: Column, *key: Column | str) -> Column:
             right = (right + F.pmod(F.xxhash64(left, F.lit(k + 1), *key), height)) % height
         return left + width * right
 
-    return F.aggregate(F.array_repeat(F.lit(0), STEPS), turn(index), lambda x, _: F.when(x < size, x).otherwise(turn(x)))
+    first = turn(index)
+    later = F.aggregate(F.array_repeat(F.lit(0), STEPS - 1), first, lambda x, _: F.when(x < size, x).otherwise(turn(x)))
+    return F.when(first < size, first).otherwise(later)
 
 
 def draw_blocks(targets: DataFrame, block: int) -> DataFrame:

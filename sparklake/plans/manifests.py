@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklake.functions.payload import member, variant_errors
@@ -78,12 +78,12 @@ REQUEST_COLUMNS = [
 ]
 
 
-def resolve(manifests: DataFrame, run_ts: dt.datetime = RUN_TS, keep: tuple[str, ...] = ()) -> DataFrame:
+def resolve(manifests: DataFrame, run_ts: dt.datetime | Column = RUN_TS, keep: tuple[str, ...] = ()) -> DataFrame:
     """One request per item of each valid manifest.
 
     Options come from the item, else the manifest's ``defaults``, else the
-    copier's defaults.  Both URIs are expanded with ``run_ts``; a bad template
-    sets ``error = 'template'`` and nulls the URI, bucket and key columns.
+    copier's defaults.  Both URIs are expanded with ``run_ts`` (a moment, or one
+    of the ``keep`` columns); a bad template sets ``error = 'template'`` and nulls the URI, bucket and key columns.
     ``keep`` names extra manifest columns to carry along.
     """
     v = F.col("_v")

@@ -21,6 +21,35 @@ from pyspark.sql import functions as F
 # quoted field (doubled quotes inside) or a run of non-comma characters.
 FIELD_PATTERN = r'(?<=^|,)("(?:[^"]++|"")*+"|[^,]*+)'
 
+# A record runs to the first line break outside quotes, or to the end.
+RECORD_PATTERN = r'(?:[^"\n]++|"[^"]*+(?:"|\z))*+'
+
+
+def raw_records(text: Column) -> Column:
+    """A file's text cut into records with their line ends, blank lines too;
+    joined together they are the text again."""
+    return F.regexp_extract_all(text, F.lit(RECORD_PATTERN + r"(?:\n|\z)"), 0)
+
+
+def record_text(raw: Column) -> Column:
+    """A record without its line end."""
+    return F.regexp_replace(raw, r"\r?\n?\z", "")
+
+
+def first_record(text: Column) -> Column:
+    """The first record that is not a blank line; empty if there is none."""
+    return record_text(F.regexp_extract(text, rf"\A(?:\r?\n)*+({RECORD_PATTERN})", 1))
+
+
+def csv_line(values: Column) -> Column:
+    """Values as one CSV record without a line end; a null is an empty field,
+    and a single null is quoted since a blank line is no record."""
+    def quoted(v: Column) -> Column:
+        return F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"'))
+    line = F.array_join(F.transform(values, lambda v: F.when(
+        v.rlike('[",\r\n\ufeff]'), quoted(v)).otherwise(F.coalesce(v, F.lit("")))), ",")
+    return F.when(line == "", F.lit('""')).otherwise(line)
+
 
 def strip_bom(text: Column) -> Column:
     return F.regexp_replace(text, "^\ufeff", "")

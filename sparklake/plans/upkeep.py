@@ -140,6 +140,13 @@ def compact_lake_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Erasing customers
 # --------------------------------------------------------------------------
 
+def once_per_row(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed once per row.  The optimizer copies plain
+    columns into the expressions that use them, where a test of every record
+    would parse the whole file again; it copies nothing through a generator."""
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
 def without_customers(files: DataFrame, erased) -> DataFrame:
     """Files that hold records of erased customers, with the text that is left
     (``content``) and the number of records ``removed``.
@@ -149,9 +156,13 @@ def without_customers(files: DataFrame, erased) -> DataFrame:
     All other characters stay as they are."""
     text = strip_bom(F.col("content"))
     header = F.transform(split_fields(first_record(text)), lambda h: F.coalesce(h, F.lit("")))
-    name = F.when(F.array_contains("header", "customer_id"), F.lit("customer_id")).otherwise(F.lit("id"))
-    parsed = files.withColumn("header", header).withColumn("raw", raw_records(text)).withColumn("column", name)
-    first = F.array_position(F.transform("raw", lambda r: record_text(r) != ""), F.lit(True))
+
+    def name(columns: Column) -> Column:
+        return F.when(F.array_contains(columns, "customer_id"), F.lit("customer_id")).otherwise(F.lit("id"))
+
+    raw = raw_records(text)
+    first = F.array_position(F.transform(raw, lambda r: record_text(r) != ""), F.lit(True))
+    parsed = once_per_row(files, header=header, raw=raw, column=name(header), first=first)
 
     def goes(raw: Column, i: Column) -> Column:
         fields = split_fields(record_text(raw))
@@ -159,7 +170,7 @@ def without_customers(files: DataFrame, erased) -> DataFrame:
             field_of(F.col("header"), fields, "customer_id"))
         return (i >= F.col("first")) & F.coalesce(erased(F.trim(customer)), F.lit(False))
 
-    kept = parsed.withColumn("first", first).withColumn("kept", F.filter("raw", lambda r, i: ~goes(r, i)))
+    kept = once_per_row(parsed, kept=F.filter("raw", lambda r, i: ~goes(r, i)))
     mark = F.when(F.col("content").startswith("\ufeff"), F.lit("\ufeff")).otherwise(F.lit(""))
     return kept.where(F.size("kept") < F.size("raw")).select(
         *[c for c in files.columns if c != "content"], (F.size("raw") - F.size("kept")).cast("bigint").alias("removed"),

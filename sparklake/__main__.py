@@ -16,12 +16,15 @@ import inspect
 from pyspark.sql import SparkSession
 
 from sparklake.plans import (
-    checksums, copylog, copymodel, epidemiology, lake, listing, manifests, master, relational, saved, synth, syncing,
-    warehouse,
+    checksums, copylog, copymodel, drift, epidemiology, lake, listing, lookalikes, manifests, master, relational, saved,
+    synth, syncing, upkeep, warehouse,
 )
 from sparklake.sources.csvio import write_csv
 
-MODULES = (checksums, copylog, copymodel, epidemiology, lake, listing, manifests, master, relational, saved, synth, syncing, warehouse)
+MODULES = (
+    checksums, copylog, copymodel, drift, epidemiology, lake, listing, lookalikes, manifests, master, relational, saved,
+    synth, syncing, upkeep, warehouse,
+)
 # Table loaders share the job signature but only read a table.
 LOADERS = {"load", "load_log", "load_manifests", "lake_listing"}
 

@@ -490,8 +490,9 @@ class LakeCrawler:
     count) and one Parquet folder per table holding its typed records,
     partitioned like the lake.  A crawl parses only files that are new or
     changed since the registry's last version and appends the records of new
-    ones.  A changed file rewrites the partitions it touches; a new schema,
-    or an earlier crawl that stopped while publishing, rewrites the table.
+    ones.  A changed file rewrites the partitions it touches; a column of
+    another type, or an earlier crawl that stopped while publishing, rewrites
+    the table.  A new column rewrites nothing.
     The registry commit comes last and is keyed by ``crawl_id``, so rerunning
     a crawl after a stop registers nothing twice, and partitions found by
     earlier crawls are kept, unless a ``complete`` listing shows that all their
@@ -617,11 +618,11 @@ class LakeCrawler:
                        files: DataFrame, fresh: DataFrame, touched: DataFrame, whole: bool, changed: bool) -> None:
         """Add the records of fresh files to the table and register it.  The
         table's other files are parsed again only where their rows must be
-        written anew: all for a ``whole`` rewrite or another schema, those of
-        the ``touched`` partitions when a file ``changed`` or went."""
+        written anew: all for a ``whole`` rewrite or a column of another type,
+        those of the ``touched`` partitions when a file ``changed`` or went."""
         columns = list(zip(catalog_columns([n for n, _ in schema]), [t for _, t in schema]))
         parted = [c for c, _ in columns[len(columns) - len(keys):]]
-        whole = whole or self._registered_schema(table) != columns
+        whole = whole or not self._only_adds_columns(table, schema, columns, parted)
         if whole or changed:
             rest = files.join(fresh.select("path", "modified_at"), ["path", "modified_at"], "left_anti")
             if not whole:
@@ -636,6 +637,17 @@ class LakeCrawler:
         writer.parquet(self.table_path(table))
         self._register(table, columns, parted)
 
+    def _only_adds_columns(self, table: str, schema: list[tuple[str, str]], columns: list[tuple[str, str]], parted: list[str]) -> bool:
+        """Whether files written so far fit ``columns``: each file keeps the
+        schema it was written with, and a column that it lacks reads as null.  A
+        column of another type needs its text parsed again (``007`` is no longer
+        7), and so may names that the catalog numbers."""
+        held = self._registered_schema(table)
+        if held is None or held == columns:
+            return held is not None
+        by = [c.name for c in self.spark.catalog.listColumns(self.full_name(table)) if c.isPartition]
+        return by == parted and set(held) <= set(columns) and [n for n, _ in schema] == [c for c, _ in columns]
+
     def _registered_schema(self, table: str) -> list[tuple[str, str]] | None:
         """Columns of the table as this crawler registered it, if it did."""
         name = self.full_name(table)

@@ -353,3 +353,22 @@ def test_complete_listing_removes_what_is_gone(spark, scratch):
     files["old/a.csv"] = "v\n8\n"
     crawler.crawl(listed(2), "c5", complete=True)
     assert rows("old") == [(8,)]
+
+
+def test_new_columns_rewrite_no_older_file(spark, scratch):
+    crawler = lake.LakeCrawler(spark, f"{scratch}/crawl", "columns-db")
+    files = [("flat/b.csv", 1, "v\n1\n"), ("days/d=1/a.csv", 1, "v\n1\n")]
+    rows = lambda table: sorted((tuple(sorted(r.asDict().items())) for r in spark.table(f"columns_db.{table}").collect()), key=repr)
+    written = lambda table: set(spark.table(f"columns_db.{table}").inputFiles())
+    crawler.crawl(made_up_files(spark, files), "c1")
+    before = written("flat"), written("days")
+    files += [("flat/a.csv", 2, "w,v\nx,2\n"), ("days/d=2/a.csv", 2, "v,w\n2,2026-01-01\n")]
+    crawler.crawl(made_up_files(spark, files), "c2")
+    assert rows("flat") == [(("v", 1), ("w", None)), (("v", 2), ("w", "x"))]
+    assert rows("days") == [(("d", 1), ("v", 1), ("w", None)), (("d", 2), ("v", 2), ("w", dt.date(2026, 1, 1)))]
+    assert before[0] < written("flat") and before[1] < written("days")
+    # text in a column of numbers: older values are read again as they were written
+    files += [("flat/c.csv", 3, "v\n007\n"), ("flat/d.csv", 3, "v\nseven\n")]
+    crawler.crawl(made_up_files(spark, files), "c3")
+    assert [dict(r)["v"] for r in rows("flat")] == ["007", "1", "2", "seven"]
+    assert not before[0] & written("flat")

@@ -3,16 +3,16 @@ run of the copier."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparklake.operators.balance import LOT, running_total
 from sparklake.plans import listing
 from sparklake.sources.tables import read_table, workspace
 
 TIME_LIMIT_MS = 900_000
 START_MS = 200  # every object
 BYTES_PER_MS = 30_000
-LOT = 100_000  # objects whose running total one task keeps
 
 
 def outdated(objects: DataFrame, targets: DataFrame) -> DataFrame:
@@ -31,18 +31,11 @@ def numbered(requests: DataFrame, cost: str, limit: int, lot: int = LOT) -> Data
 
     Costs are laid end to end on a line that is cut every ``limit``.  What lies
     between two cuts is one manifest and what lies across a cut another, so at
-    most about twice as many as needed arise.  The line is added up in lots:
-    within each, then over the lots' totals.
+    most about twice as many as needed arise.
     """
-    lots = requests.count() // lot + 1
-    dealt = requests.withColumn("_order", F.xxhash64("object_id")).withColumn("_lot", F.pmod("_order", F.lit(lots)))
-    totals = dealt.groupBy("_lot").agg(F.sum(cost).alias("_sum"))
-    before = totals.select("_lot", (F.sum("_sum").over(Window.orderBy("_lot")) - F.col("_sum")).alias("_before"))
-    within = Window.partitionBy("_lot").orderBy("_order", "object_id").rowsBetween(Window.unboundedPreceding, 0)
-    end = F.col("_before") + F.sum(cost).over(within)
-    placed = dealt.join(before, "_lot").withColumn("_end", end)
-    first, last = (F.floor(c / limit) for c in (F.col("_end") - F.col(cost), F.col("_end") - 1))
-    return placed.withColumn("manifest_no", (first + last).cast("bigint")).drop("_order", "_lot", "_before", "_end")
+    placed = running_total(requests, cost, "object_id", requests.count() // lot + 1)
+    first, last = (F.floor(c / limit) for c in (F.col("end") - F.col(cost), F.col("end") - 1))
+    return placed.withColumn("manifest_no", (first + last).cast("bigint")).drop("end")
 
 
 def literal(uri: Column) -> Column:

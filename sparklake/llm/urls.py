@@ -7,7 +7,8 @@ alike merge into ``+``, and a template is rejected if enough of its pages are
 labelled and most of those are blocked.  A few labelled segments say nothing
 about the many rare ones beside them, so they leave ``*`` for ``+``.
 Labels are the verdicts of the rules.  A template is split further as long as
-it holds pages both with and without a label.  The tree is built from counts of
+it holds pages both with and without a label; a round of work splits all of them
+at the next segment in which their paths differ.  The tree is built from counts of
 generalised paths, so a host with a third of all pages is a few rows.
 """
 
@@ -54,18 +55,24 @@ def template_verdicts(paths: DataFrame, path: str) -> DataFrame:
     ``host``, ``shape`` (generalised segments) and ``label`` (blocked: 1,
     allowed: 0, unknown: null)."""
     shapes = paths.groupBy("host", "shape").agg(F.count("*").alias("pages"), F.count("label").alias("known"), F.sum(F.coalesce("label", F.lit(0))).alias("blocked"))
-    nodes, settled, depth = shapes.withColumn("template", F.lit("")), [], 0
+    nodes, settled = shapes.withColumns({"template": F.lit(""), "rest": F.col("shape")}), []
     rejected = ((F.col("all_blocked") + PRIOR * WEIGHT) / (F.col("all_known") + WEIGHT) > 0.5) & (F.col("all_known") >= FAIR * F.col("all_pages"))
+    # all paths below a template agree up to the segment where the first and the last in order differ
+    parts = F.array_position(F.transform(F.arrays_zip("low", "high"), lambda z: ~z["low"].eqNullSafe(z["high"])), True)
     while True:
-        whole = nodes.groupBy("host", "template").agg(*[F.sum(c).alias(f"all_{c}") for c in ("pages", "known", "blocked")], F.count("*").alias("shapes"), F.max(F.size("shape")).alias("longest"))
+        whole = nodes.groupBy("host", "template").agg(*[F.sum(c).alias(f"all_{c}") for c in ("pages", "known", "blocked")], F.min("rest").alias("low"), F.max("rest").alias("high"))
         # only where some pages have labels and others wait for them does a finer template matter
-        splits = (F.col("all_known") > 0) & (F.col("all_known") < F.col("all_pages")) & (F.col("shapes") > 1) & (F.col("longest") > depth)
-        told = saved(nodes.join(whole.withColumn("splits", splits), ["host", "template"]), f"{path}/{depth}")
+        splits = (F.col("all_known") > 0) & (F.col("all_known") < F.col("all_pages")) & (F.col("parts") > 0)
+        whole = whole.withColumn("parts", parts.cast("int")).withColumn("splits", splits)
+        told = saved(nodes.join(whole, ["host", "template"]), f"{path}/{len(settled)}")
         settled.append(told.where("not splits").select("host", "shape", "template", rejected.alias("rejected")))
-        nodes = told.where("splits").withColumn("segment", F.coalesce(F.get("shape", F.lit(depth)), F.lit("")))
+        nodes = told.where("splits")
         if nodes.isEmpty():
             return reduce(DataFrame.union, settled)
-        depth += 1
+        same = F.array_join(F.transform(F.slice("low", 1, F.col("parts") - 1), lambda s: F.concat(F.lit("/"), s)), "")
+        nodes = nodes.withColumns({
+            "template": F.concat("template", same), "segment": F.coalesce(F.get("rest", F.col("parts") - 1), F.lit("")),
+            "rest": F.slice("rest", F.col("parts") + 1, F.greatest(F.size("rest"), F.lit(1)))})
         branches = nodes.groupBy("host", "template", "segment", "all_pages", "all_known", "all_blocked").agg(*[F.sum(c).alias(c) for c in ("pages", "known", "blocked")])
         branches = branches.withColumn("rare", F.col("pages") < SHARE * F.col("all_pages"))
         # rare segments count once each here, however many pages they have
@@ -80,7 +87,7 @@ def template_verdicts(paths: DataFrame, path: str) -> DataFrame:
         name = F.when(~F.col("rare") & ~alike, F.col("segment")).when(~F.col("rare") | (~F.col("spoken") & (F.col("known") > 0)), "+")
         kept = branches.select("host", "template", "segment", name.alias("name")).where("name is not null")
         nodes = nodes.join(kept, ["host", "template", "segment"], "left")
-        nodes = nodes.select("host", "shape", "pages", "known", "blocked", F.concat("template", F.lit("/"), F.coalesce("name", F.lit("*"))).alias("template"))
+        nodes = nodes.select("host", "shape", "rest", "pages", "known", "blocked", F.concat("template", F.lit("/"), F.coalesce("name", F.lit("*"))).alias("template"))
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:

@@ -1,5 +1,7 @@
 """Address rules and templates, on addresses made up here."""
 
+from sparklake.llm import urls
+from sparklake.llm.common import saved
 from sparklake.llm.urls import judge_pages
 
 SCHEMA = "page_id long, url string, host string"
@@ -54,3 +56,18 @@ def test_deep_paths_are_told_apart(spark):
     rows = [(i, f"http://deep.org/a/b/c/d/e/{kind}/{c}{name(i)}", "") for i, (kind, c) in enumerate(pages)]
     got = judge_pages(spark.createDataFrame(rows, SCHEMA), rules).where("rule is null").collect()
     assert {(r.path.split("/")[6], r.verdict) for r in got} == {("ads", "block"), ("docs", "allow"), ("new", "allow")}
+
+
+def test_segments_that_all_pages_share_take_no_round(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(urls, "saved", lambda df, path: rounds.append(path) or saved(df, path))
+    name = lambda i: "".join(chr(97 + i // 26 ** k % 26) for k in range(3))
+    told = []
+    for shared in ("a", "/".join("abcdefghij" * 4)):
+        rounds.clear()
+        rules = [(f"far.org/{shared}/ads/{c}", "block") for c in "abcdefgh"] + [(f"far.org/{shared}/docs/{c}", "allow") for c in "abcdefgh"]
+        pages = [(kind, c) for kind in ("ads", "docs") for c in "abcdefghijkl" * 8]
+        rows = [(i, f"http://far.org/{shared}/{kind}/{c}{name(i)}", "") for i, (kind, c) in enumerate(pages)]
+        told.append((sorted((r.page_id, r.verdict) for r in judge_pages(spark.createDataFrame(rows, SCHEMA), rules).collect()), len(rounds)))
+    assert told[0] == told[1]
+    assert {(i < 96, verdict) for i, verdict in told[1][0]} == {(True, "block"), (False, "allow")}

@@ -78,7 +78,7 @@ def copy_checked(spark: SparkSession, objects: DataFrame, stores: Stores, state:
                 out.append(send(u, stores, path, tries, link))
             yield pd.DataFrame(out, columns=SENT_FIELDS).astype({"size": "Int64"})
 
-    tasks = tr.task_count(uploads, F.col("end_byte") - F.col("start_byte") + 1)
+    tasks = tr.task_count(uploads, F.col("end_byte") - F.col("start_byte") + 1 + tr.REQUEST_BYTES)
     uploads.repartition(tasks).mapInPandas(run, SENT_SCHEMA).write.parquet(f"{state}/sent")
     sent = spark.read.schema(SENT_SCHEMA).parquet(f"{state}/sent")
     per_object = sent.groupBy("req_id").agg(

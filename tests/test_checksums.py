@@ -52,6 +52,15 @@ def test_combine_law(a, b):
     assert int(got[0]) == kernel.crc32c(a + b)
 
 
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.binary(max_size=5000), max_size=5))
+def test_a_checksum_goes_on_from_the_bytes_before(chunks):
+    total = 0
+    for chunk in chunks:
+        total = kernel.crc32c(chunk, total)
+    assert total == kernel.crc32c_stream(chunks) == slow_crc(b"".join(chunks))
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_blob_checksums_match_brute_force(spark, request, which):
     tables = request.getfixturevalue(which)

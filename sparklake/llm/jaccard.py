@@ -17,6 +17,7 @@ too wide for a link, and the region's smallest document is its first pivot.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,71 +35,108 @@ REGION_SHINGLES = 4_000_000
 REGION_DOCS = 20_000
 
 
-def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles of every text, text by text, and their bounds.
-    A text with fewer words than ``width`` has its whole word sequence as its
-    one shingle; a text without words has none."""
+class Shingles(NamedTuple):
+    """Shingles text by text, the texts' bounds in them, the hashes of all
+    words, and which of them, from ``first`` to ``last``, each shingle holds."""
+
+    codes: np.ndarray
+    bounds: np.ndarray
+    words: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+
+
+def shingles(column: pa.Array, width: int) -> Shingles:
+    """All shingles of every text.  A text with fewer words than ``width`` has
+    its whole word sequence as its one shingle; a text without words has none."""
     data, bounds = ts.buffers(column)
     start, end, of = ts.words(data, bounds)
-    prefix = ts.prefix_hash(ts.word_hashes(data, start, end, lower=True))
+    words = ts.word_hashes(data, start, end, lower=True)
     n = np.diff(of)
     count = np.where(n >= width, n - width + 1, np.minimum(n, 1))
-    text = np.repeat(np.arange(len(n)), count)
-    first = of[:-1][text] + np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
-    codes = ts.span_hash(prefix, first, first + np.minimum(width, n)[text])
+    ends = np.cumsum(count)
+    first = np.arange(count.sum()) + np.repeat(of[:-1] - ends + count, count)
+    last = first + np.repeat(np.minimum(width, n), count)
+    return Shingles(ts.span_hash(ts.prefix_hash(words), first, last), np.concatenate([[0], ends]), words, first, last)
+
+
+def shingle_sets(column: pa.Array, width: int) -> Shingles:
+    """The distinct :func:`shingles` of every text."""
+    codes, bounds, words, first, last = shingles(column, width)
+    text = np.repeat(np.arange(len(column)), np.diff(bounds))
     order = np.lexsort((codes, text))
     codes, text = codes[order], text[order]
     new = np.ones(len(codes), bool)
     new[1:] = (codes[1:] != codes[:-1]) | (text[1:] != text[:-1])
-    codes, text = codes[new], text[new]
-    return codes, np.searchsorted(text, np.arange(len(n) + 1))
+    order = order[new]
+    return Shingles(codes[new], np.searchsorted(text[new], np.arange(len(column) + 1)), words, first[order], last[order])
 
 
-def _scan(batches: Iterator[pa.RecordBatch], width: int):
+def _slot(codes: np.ndarray) -> np.ndarray:
+    return (codes >> ts.U64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def _scan(batches: Iterator[pa.RecordBatch], width: int, read=shingle_sets):
     for batch in batches:
         texts = batch.column("text")
         for a, b in ts.pieces(texts):
-            codes, bounds = shingle_sets(texts.slice(a, b - a), width)
-            yield batch.slice(a, b - a), codes, bounds
+            yield batch.slice(a, b - a), read(texts.slice(a, b - a), width)
 
 
-def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
-    """How often shingles occur in all documents, in a table of fixed size.
-    Partial tables are added up in a few tasks before the last sum."""
-    size = 1 << COUNTER_BITS
+def frequencies(docs: DataFrame, width: int) -> np.ndarray:
+    """How often shingles (first row) and words (second row) occur in all
+    documents, in tables of fixed size.  Partial tables are added up in a few
+    tasks before the last sum."""
+    shape = 2, 1 << COUNTER_BITS
 
     def count(batches):
-        total = np.zeros(size, np.int64)
-        for _, codes, _ in _scan(batches, width):
-            total += np.bincount((codes >> ts.U64(64 - COUNTER_BITS)).astype(np.int64), minlength=size)
+        total = np.zeros(shape, np.int64)
+        for _, found in _scan(batches, width, shingles):
+            total += [np.bincount(_slot(codes), minlength=shape[1]) for codes in (found.codes, found.words)]
         yield pa.RecordBatch.from_pydict({"counts": [total.tobytes()]})
 
     def add(batches):
-        total = np.zeros(size, np.int64)
+        total = np.zeros(shape, np.int64)
         for batch in batches:
             for blob in batch.column(0):
-                total += np.frombuffer(blob.as_buffer(), np.int64)
+                total += np.frombuffer(blob.as_buffer(), np.int64).reshape(shape)
         yield pa.RecordBatch.from_pydict({"counts": [total.tobytes()]})
 
     parts = docs.select("text").mapInArrow(count, "counts binary").repartition(8).mapInArrow(add, "counts binary")
-    return sum((np.frombuffer(r.counts, np.int64) for r in parts.collect()), np.zeros(size, np.int64))
+    return sum((np.frombuffer(r.counts, np.int64).reshape(shape) for r in parts.toLocalIterator()), np.zeros(shape, np.int64))
+
+
+def commonness(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """What tells how often a shingle occurs, as logarithms in steps of 1/16.
+
+    In a large corpus every slot of the shingle table holds thousands of single
+    shingles, so a slot tells of a common one only by what it has beyond the
+    others and their usual spread (first array).  What chance makes common
+    shows in its words: the expected count is the number of words (the last
+    value) times each word's share (second array, negative)."""
+    step = lambda x: np.round(16 * np.log2(x)).astype(np.int32)
+    shingles, words = counts
+    usual = np.median(shingles)
+    total = max(1, int(words.sum()))
+    return step(np.maximum(shingles - usual - np.sqrt(usual), 2.0**-64)), step(np.maximum(words, 1) / total), int(step(total))
 
 
 def describe_sets(docs: DataFrame, counts: np.ndarray, width: int, percent: int) -> DataFrame:
     """Per document: shingle set size, a hash of the set and the rare shingles
     of which two linked documents share at least one."""
-    ranks = np.argsort(np.argsort(counts, kind="stable")).astype(ts.U64) << ts.U64(64 - COUNTER_BITS)
+    beyond, share, total_words = commonness(counts)
 
     def scan(batches):
-        for batch, codes, bounds in _scan(batches, width):
+        for batch, found in _scan(batches, width):
+            codes, bounds = found.codes, found.bounds
             n = np.diff(bounds)
             text = np.repeat(np.arange(len(n)), n)
             total = np.zeros(len(codes) + 1, ts.U64)
             np.cumsum(ts.mix(codes + ts.U64(1)), out=total[1:])
             whole = ts.mix(total[bounds[1:]] - total[bounds[:-1]] + n.astype(ts.U64))
-            low = ts.U64((1 << (64 - COUNTER_BITS)) - 1)
-            rarity = ranks[(codes >> ts.U64(64 - COUNTER_BITS)).astype(np.int64)] | (codes & low)
-            order = np.lexsort((rarity, text))
+            shares = np.concatenate([[0], np.cumsum(share[_slot(found.words)], dtype=np.int64)])
+            expected = total_words + shares[found.last] - shares[found.first]
+            order = np.lexsort((codes, np.maximum(beyond[_slot(codes)], expected), text))
             place = np.arange(len(codes)) - bounds[:-1][text]
             keep = np.where(n > 0, n - -(-n * percent // 100) + 1, 0)
             rare = codes[order][place < keep[text]].view(np.int64)
@@ -180,16 +218,16 @@ def _sets(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _sets_of_texts(column: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     found = [shingle_sets(column.slice(a, b - a), width) for a, b in ts.pieces(column)]
-    sizes = np.concatenate([np.diff(bounds) for _, bounds in found])
-    return np.concatenate([codes for codes, _ in found]), np.concatenate([[0], np.cumsum(sizes)])
+    sizes = np.concatenate([np.diff(f.bounds) for f in found])
+    return np.concatenate([f.codes for f in found]), np.concatenate([[0], np.cumsum(sizes)])
 
 
 def with_codes(members: DataFrame, width: int) -> DataFrame:
     """Shingle sets in place of texts."""
 
     def codes(batches):
-        for batch, values, bounds in _scan(batches, width):
-            blobs = pa.array([values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
+        for batch, found in _scan(batches, width):
+            blobs = pa.array([found.codes[a:b].tobytes() for a, b in zip(found.bounds[:-1], found.bounds[1:])], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("region"), batch.column("node"), blobs], names=["region", "node", "codes"])
 
     return members.mapInArrow(codes, "region long, node long, codes binary")
@@ -279,7 +317,7 @@ def jaccard_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
     spark = docs.sparkSession
     path = folder(spark, "jaccard")
     texts = keyed(docs, bits=64)
-    counts = shingle_counts(texts, width)
+    counts = frequencies(texts, width)
     sets = saved(describe_sets(texts, counts, width, percent), f"{path}/sets")
     # documents with the same set are one node, named by a hash of the set
     full = sets.where("n > 0").groupBy(F.col("whole").alias("node"))

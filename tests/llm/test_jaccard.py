@@ -3,9 +3,12 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from sparklake.llm.jaccard import jaccard_groups, without_near_duplicates
+from sparklake.llm.jaccard import COUNTER_BITS, describe_sets, jaccard_groups, shingle_sets, without_near_duplicates
+from sparklake.llm.textscan import buffers, word_hashes, words
 
 SCHEMA = "doc_id long, text string, n long"
 
@@ -74,3 +77,16 @@ def test_texts_that_share_an_id_survive_unless_similar(spark):
     assert len(near & set(found)) == 1
     assert sorted(set(found) - near) == sorted({*texts[1:], "", " \t"})
     assert len(found) == 302 and without_near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_shingles_of_common_words_are_not_rare_when_all_slots_are_full(spark):
+    text = "of the and to in is it was for on that by at as zyx"
+    counts = np.full((2, 1 << COUNTER_BITS), 5000)
+    data, bounds = buffers(pa.array([text]))
+    start, end, _ = words(data, bounds)
+    slots = (word_hashes(data, start, end, lower=True) >> np.uint64(64 - COUNTER_BITS)).astype(int)
+    counts[1, slots[:-1]] = 10**8
+    docs = spark.createDataFrame([(1, 2, text)], "doc long, twin long, text string")
+    rare = describe_sets(docs, counts, 5, 80).first().rare
+    last = shingle_sets(pa.array(["that by at as zyx", "on that by at as"]), 5).codes.view(np.int64)
+    assert last[0] in rare and last[1] not in rare[:1]

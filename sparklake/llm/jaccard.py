@@ -172,12 +172,19 @@ def first_regions(sets: DataFrame, percent: int) -> DataFrame:
 
 def region_links(nodes: np.ndarray, codes: np.ndarray, bounds: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that connect exactly the documents that are connected in the
-    region; links between documents already joined are left out."""
+    region, one for each document that is joined to others.
+
+    A pivot is compared only with documents that nothing has reached yet.  Its
+    core is reached through it and takes its turn as pivots, but only while a
+    document of the boundary is still to be reached.  Documents whose shingles
+    are common in the region come first: they have the largest cores, so a large
+    group of near copies costs few comparisons."""
     size = np.diff(bounds)
     _, codes = np.unique(codes, return_inverse=True)
     wide = 2 * percent - 100  # similarity at twice the linking distance
     links: list[tuple[int, int]] = []
-    left, listed = np.lexsort((nodes, size)), 0
+    left, listed = np.ones(len(nodes), bool), 0
+    typical = np.diff(np.append(0, np.cumsum(np.bincount(codes)[codes]))[bounds]) / size
 
     def shared(i: int) -> np.ndarray:
         mine = codes[bounds[i]: bounds[i + 1]]
@@ -189,24 +196,34 @@ def region_links(nodes: np.ndarray, codes: np.ndarray, bounds: np.ndarray, perce
     def similar(i: int, common: np.ndarray, others: np.ndarray, least: int) -> np.ndarray:
         return common[others] * 100 >= least * (size[i] + size[others] - common[others])
 
-    while len(left) > 1:
-        if not listed or len(left) < 0.7 * listed:
-            # which documents of the region hold a shingle
-            owner = np.repeat(left, size[left])
-            own = np.concatenate([codes[bounds[i]: bounds[i + 1]] for i in left])
-            order = np.argsort(own, kind="stable")
-            own, owner, listed = own[order], owner[order], len(left)
-        pivot, others = left[0], left[1:]
-        common = shared(pivot)
-        near = similar(pivot, common, others, percent)
-        core, rest = others[near], others[~near]
-        links += [(int(nodes[pivot]), int(nodes[x])) for x in core]
-        if len(core):
-            for x in rest[similar(pivot, common, rest, wide)]:
-                hit = similar(x, shared(x), core, percent)
-                if hit.any():
-                    links.append((int(nodes[core[np.argmax(hit)]]), int(nodes[x])))
-        left = rest
+    for first in np.lexsort((nodes, -typical)):
+        if not left[first]:
+            continue
+        left[first] = False
+        turns = [(first, None)]
+        while turns:
+            pivot, edge = turns.pop()
+            if edge is not None and not (edge & np.packbits(left)).any():
+                continue
+            others = np.flatnonzero(left)
+            if not len(others):
+                return links
+            if not listed or len(others) < 0.7 * listed:
+                # which documents still to be reached hold a shingle
+                owner = np.repeat(others, size[others])
+                own = np.concatenate([codes[bounds[i]: bounds[i + 1]] for i in others])
+                order = np.argsort(own, kind="stable")
+                own, owner, listed = own[order], owner[order], len(others)
+            common = shared(pivot)
+            near = similar(pivot, common, others, percent)
+            core, rest = others[near], others[~near]
+            links += [(int(nodes[pivot]), int(nodes[x])) for x in core]
+            left[core] = False
+            boundary = np.zeros(len(nodes), bool)
+            boundary[rest[similar(pivot, common, rest, wide)]] = True
+            if boundary.any():
+                edge = np.packbits(boundary)
+                turns += [(x, edge) for x in core[np.argsort(typical[core])]]
     return links
 
 

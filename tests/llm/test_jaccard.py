@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sparklake.llm.jaccard import COUNTER_BITS, describe_sets, jaccard_groups, shingle_sets, without_near_duplicates
+from sparklake.llm.jaccard import COUNTER_BITS, describe_sets, jaccard_groups, region_links, shingle_sets, without_near_duplicates
 from sparklake.llm.textscan import buffers, word_hashes, words
 
 SCHEMA = "doc_id long, text string, n long"
@@ -79,6 +79,26 @@ def test_texts_that_share_an_id_survive_unless_similar(spark):
     assert len(found) == 302 and without_near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_a_group_of_near_copies_gets_one_link_per_joined_document():
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(100)]
+    rows = []
+    for i in range(200):
+        text = list(base)
+        for _ in range(rng.randrange(8)):
+            text[rng.randrange(100)] = f"x{rng.randrange(10**6)}"
+        rows.append((i, " ".join(text), 0))
+    found = shingle_sets(pa.array([t for _, t, _ in rows]), 5)
+    links = region_links(np.arange(200), found.codes, found.bounds, 80)
+    group = list(range(200))
+    for a, b in links:
+        low, high = sorted((group[a], group[b]))
+        group = [low if g == high else g for g in group]
+    expected = {d: low for d, _, low in brute(rows)}
+    assert group == [expected[i] for i in range(200)]
+    assert len(links) == 200 - len(set(group))
+
+
 def test_shingles_of_common_words_are_not_rare_when_all_slots_are_full(spark):
     text = "of the and to in is it was for on that by at as zyx"
     counts = np.full((2, 1 << COUNTER_BITS), 5000)

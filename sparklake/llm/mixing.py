@@ -100,7 +100,8 @@ def draw_blocks(targets: DataFrame, block: int) -> DataFrame:
     draws = _spread(plan.select("place", "slots", "shards"), F.lit(0), F.col("slots"), "draw")
     counts = draws.groupBy("place", F.pmod(F.xxhash64("place", "draw"), F.col("shards")).alias("shard")).agg(F.count("*").alias("count"))
     counts = counts.withColumn("first", F.sum("count").over(W.partitionBy("place").orderBy("shard")) - F.col("count"))
-    slots = _spread(counts, F.col("first"), F.col("count"), "slot").join(plan.drop("slots", "shards"), "place")
+    # joined before the slots are spread: Spark takes them for as few as the rows they come from, and would broadcast them
+    slots = _spread(counts.join(plan.drop("slots", "shards"), "place"), F.col("first"), F.col("count"), "slot")
     index, full = F.col("slot") % F.col("blocks"), F.col("full")
     chosen = F.when(index < full, permuted(index, full, "place")).otherwise(full)
     last = F.col("slot") >= F.col("passes") * F.col("blocks")
@@ -111,14 +112,15 @@ def draw_blocks(targets: DataFrame, block: int) -> DataFrame:
 def _overlaps(laid: DataFrame, slots: DataFrame, block: int) -> DataFrame:
     """Documents joined by block index with what the mix takes of the block:
     ``used`` from its start once more than ``whole`` times all of it, each
-    time for the next of ``shards``."""
+    time for the next of ``shards``.  Blocks grow with the corpus, so they are
+    never broadcast."""
     taken = slots.groupBy("place", "block").agg(
         F.sum((F.col("words") == block).cast("long")).alias("whole"), F.max(F.when(F.col("words") < block, F.col("words"))).alias("used"),
         F.sort_array(F.collect_list(F.struct("slot", "shard")))["shard"].alias("shards"))
     end = F.col("start") + F.col("size")
     cut = laid.where("size > 0").withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((end - 1) / block))))
     cut = cut.withColumn("low", F.greatest("start", F.col("block") * block)).withColumn("high", F.least(end, (F.col("block") + 1) * block))
-    return cut.join(taken, ["place", "block"], "left").fillna(0, ["whole", "used"]).withColumn(
+    return cut.join(taken.hint("merge"), ["place", "block"], "left").fillna(0, ["whole", "used"]).withColumn(
         "part", F.greatest(F.lit(0), F.least("high", F.col("block") * block + F.col("used")) - F.col("low")))
 
 

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from sparklake.llm.mixing import mix_documents, mixture_shares, permuted
+from sparklake.llm.mixing import draw_blocks, mix_documents, mixture_shares, permuted
 
 SCHEMA = "doc_id long, text string, source string, size long"
 
@@ -87,3 +87,10 @@ def test_every_shard_holds_the_target_proportions(spark):
     assert len(shards) == -(-sum(-(-t // 4) for t in target.values()) // 4096) > 5
     for words in shards.values():
         assert all(abs(words[s] / sum(words.values()) - t / sum(target.values())) < 0.05 for s, t in target.items())
+
+
+def test_slots_are_spread_after_the_last_join(spark):
+    """Until then they are few rows; spread ones must not be a join's small side."""
+    targets = spark.createDataFrame([(0, 10**6, 10.0**6)], "place long, source_size long, target double")
+    plan = draw_blocks(targets, 64)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.index("Generate") < plan.index("Join")

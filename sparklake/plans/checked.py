@@ -74,7 +74,7 @@ def copy_checked(spark: SparkSession, objects: DataFrame, stores: Stores, state:
             out = []
             for u in pdf.itertuples(index=False):
                 target = stores.get(u.tgt_scheme)
-                path = target.path(u.target_bucket, u.target_key) if u.parts == 1 else target.staging(f"{prefix}/{u.req_id}", int(u.part_number))
+                path = target.path(u.target_bucket, u.target_key) if u.parts == 1 else target.staged_part(prefix, u.req_id, int(u.part_number))
                 out.append(send(u, stores, path, tries, link))
             yield pd.DataFrame(out, columns=SENT_FIELDS).astype({"size": "Int64"})
 
@@ -88,7 +88,7 @@ def copy_checked(spark: SparkSession, objects: DataFrame, stores: Stores, state:
     in_parts = told.where("parts > 1").select(*where_to, "checksum", "size", F.col("parts").alias("n_parts"), "n_ok", "part_error")
     tr.commit_parts(in_parts, stores, prefix).write.parquet(f"{state}/committed")
     for store in stores.by_scheme.values():
-        store.remove_dir(store.staging(prefix, 0).rsplit("/", 1)[0])
+        store.remove_dir(store.staging(prefix))
 
     whole = told.where("parts = 1").select("req_id", (F.col("n_ok") == 1).alias("ok"), F.col("sent_size").alias("size"), F.col("sent_crc").alias("crc32c"))
     done = whole.unionByName(spark.read.schema(tr.RECEIPT_SCHEMA).parquet(f"{state}/committed").select(whole.columns))

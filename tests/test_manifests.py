@@ -181,3 +181,12 @@ def test_violation_summary_matches_brute_force(spark, request, which):
             counts[key] = (ids, n + 1)
     exp = sorted((k[0], k[1], len(v[0]), v[1]) for k, v in counts.items())
     assert sorted(tuple(r) for r in m.manifest_violation_summary(spark, tables).collect()) == exp
+
+
+def test_payloads_are_checked_after_copies_are_dropped(spark, scratch):
+    """A check inside the scan would run in one task per file, and again later."""
+    rows = [(1, None, "cli", "{}")]
+    spark.createDataFrame(rows, "manifest_id long, received_at timestamp_ntz, caller string, payload string").write.parquet(
+        f"{scratch}/copy_manifests.parquet")
+    plan = m.resolve(m.load_manifests(spark, scratch))._jdf.queryExecution().executedPlan().toString()
+    assert "posexplode" in plan and "Filter (" not in plan.split("Exchange", 1)[1]

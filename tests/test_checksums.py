@@ -36,6 +36,14 @@ def test_known_values():
     assert kernel.to_base64(0xE3069283) == "4waSgw=="
 
 
+def test_lanes_of_a_long_text_are_joined_without_general_shifts(monkeypatch):
+    shifts, shift_one = [], kernel._shift_one
+    monkeypatch.setattr(kernel, "_shift_one", lambda crc, n: shifts.append(n) or shift_one(crc, n))
+    data = bytes(range(256)) * 40
+    assert kernel.crc32c(data) == slow_crc(data)
+    assert shifts == [len(data)]
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.binary(max_size=3000), max_size=12))
 def test_segments_match_bytewise(blobs):
